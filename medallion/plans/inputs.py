@@ -31,6 +31,11 @@ class Catalogs:
         keyed = {n: df for n, df in typed_tables.items() if n != "holiday_calendar"}
         return cls(typed_tables, sizes, collect_small_keys(keyed, sizes))
 
+    @staticmethod
+    def typed_table(name: str, df: DataFrame) -> DataFrame:
+        """A delivered catalog with its declared types."""
+        return typed(df, CATALOG_SCHEMAS[name])
+
     @property
     def rows(self) -> dict[str, int]:
         return {name: size[0] for name, size in self.sizes.items()}

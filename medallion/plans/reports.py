@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 REVENUE = "decimal(20,2)"
 
 
+def _mean(c: Column | str) -> Column:
+    """Mean as a double: the exact decimal sum divided by the non-NULL count.
+
+    ``avg`` over a decimal would round the mean to six places first.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c).cast("double") / F.count(c)
+
+
 def _reliable_sum(value: str = "total_amount") -> Column:
     """Sum over reliable fares; NULL when the group has none."""
     return F.sum(F.when(F.col("is_fare_reliable"), F.col(value))).cast(REVENUE)
@@ -42,8 +51,8 @@ def trips_by_borough_month(fact: DataFrame, dates: DataFrame, locations: DataFra
     out = rows.groupBy("year_month", "pickup_borough").agg(
         F.count(F.lit(1)).alias("trips"),
         _reliable_sum().alias("revenue"),
-        F.avg(F.when(F.col("is_fare_reliable"), F.col("total_amount"))).cast("double").alias("avg_ticket"),
-        F.avg("trip_distance").cast("double").alias("avg_distance_mi"),
+        _mean(F.when(F.col("is_fare_reliable"), F.col("total_amount"))).alias("avg_ticket"),
+        _mean("trip_distance").alias("avg_distance_mi"),
     )
     return out.orderBy(F.col("year_month"), F.col("trips").desc(), F.col("pickup_borough"))
 
@@ -104,8 +113,8 @@ def dropoff_borough_flows(fact: DataFrame, locations: DataFrame) -> DataFrame:
     rows = _with_location(_with_location(fact, locations, "pickup", ["borough"]), locations, "dropoff", ["borough"])
     return rows.groupBy("pickup_borough", "dropoff_borough").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.avg("trip_duration_minutes").cast("double").alias("avg_duration_minutes"),
-        F.avg("trip_distance").cast("double").alias("avg_distance_mi"),
+        _mean("trip_duration_minutes").alias("avg_duration_minutes"),
+        _mean("trip_distance").alias("avg_distance_mi"),
     )
 
 
@@ -145,7 +154,7 @@ def rush_hour_speed_by_borough(fact: DataFrame, times: DataFrame, locations: Dat
     return rows.groupBy("pickup_borough", "is_rush_hour").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count("avg_speed_mph").alias("speed_trips"),
-        F.avg("avg_speed_mph").cast("double").alias("avg_speed_mph"),
+        _mean("avg_speed_mph").alias("avg_speed_mph"),
     )
 
 
@@ -195,9 +204,9 @@ def zone_pair_travel_stats(fact: DataFrame) -> DataFrame:
     """Volume, duration, distance, speed and revenue per zone pair."""
     return fact.groupBy("pickup_location_key", "dropoff_location_key").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.avg("trip_duration_minutes").cast("double").alias("avg_duration_minutes"),
-        F.avg("trip_distance").cast("double").alias("avg_distance_mi"),
-        F.avg("avg_speed_mph").cast("double").alias("avg_speed_mph"),
+        _mean("trip_duration_minutes").alias("avg_duration_minutes"),
+        _mean("trip_distance").alias("avg_distance_mi"),
+        _mean("avg_speed_mph").alias("avg_speed_mph"),
         _reliable_sum().alias("reliable_revenue"),
     )
 
