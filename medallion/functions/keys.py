@@ -2,8 +2,9 @@
 
 The key is the MD5 of a canonical text rendering of the listed columns.  The
 rendering is unambiguous: text is length-prefixed, NULL has its own token that
-no value renders to, decimals keep their scale and timestamps keep all six
-fraction digits.  Two rows get the same key exactly when the listed columns
+no value renders to, decimals keep their scale and wall-clock timestamps are
+written as their own text (``2025-01-15 08:30:00.1``), which involves no time
+zone.  Two rows get the same key exactly when the listed columns
 are equal, NULL matching only NULL.
 """
 
@@ -22,7 +23,9 @@ def render(c: Column, data_type: T.DataType) -> Column:
     """Canonical text of one value; NULL stays NULL."""
     if isinstance(data_type, T.StringType):
         return F.concat(F.length(c).cast("string"), F.lit(":"), c)
-    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+    if isinstance(data_type, T.TimestampNTZType):
+        return c.cast("string")
+    if isinstance(data_type, T.TimestampType):
         return F.date_format(c, TIMESTAMP_TEXT)
     if isinstance(data_type, T.BooleanType):
         return F.when(c, F.lit("1")).when(~c, F.lit("0"))

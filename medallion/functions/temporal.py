@@ -1,7 +1,8 @@
 """Wall-clock time helpers for ``timestamp_ntz`` columns.
 
-Jobs run with a UTC session (see ``medallion.session``), so differences and
-formats never shift across daylight-saving changes.
+Every helper works on the wall-clock fields (date, hour, minute, second),
+never through an instant, so results do not depend on the session time zone
+and a night with a daylight-saving change keeps its wall-clock length.
 """
 
 from __future__ import annotations
@@ -21,17 +22,24 @@ def period_from_path(path: Column) -> Column:
 
 
 def year_month(ts: Column) -> Column:
-    """'YYYY-MM' of a timestamp or date."""
-    return F.date_format(ts, "yyyy-MM")
+    """'YYYY-MM' of a wall-clock timestamp or a date."""
+    return F.date_format(F.to_date(ts), "yyyy-MM")
+
+
+def second_of_day(ts: Column) -> Column:
+    """Whole seconds since midnight of a wall-clock timestamp."""
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from start to end, both truncated to the second first.
 
     Truncating first counts second boundaries crossed, so 0.9 s to 1.1 s is
-    one second and a trip inside one second lasts zero.
+    one second and a trip inside one second lasts zero.  Computed from days
+    between the dates and seconds of the day, so no time zone is involved.
     """
-    return F.timestamp_diff("SECOND", F.date_trunc("second", start), F.date_trunc("second", end))
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * 86400 + second_of_day(end) - second_of_day(start)
 
 
 def duration_minutes(start: Column, end: Column) -> Column:

@@ -57,7 +57,8 @@ def replicate_rows(
     descriptors cross the extra exchange.  Rows with a count of 0 vanish.
     """
     n = F.col(count_col)
-    small = df.where(n <= chunk_rows).withColumn(index_col, F.explode(F.sequence(F.lit(1).cast("long"), n)))
+    # sequence(1, 0) would count down, so empty counts are filtered first.
+    small = df.where((n > 0) & (n <= chunk_rows)).withColumn(index_col, F.explode(F.sequence(F.lit(1).cast("long"), n)))
     chunk = "__chunk"
     chunks = F.ceil(n / F.lit(chunk_rows)).cast("long")
     first = F.col(chunk) * chunk_rows + 1

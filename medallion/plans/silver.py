@@ -216,7 +216,7 @@ def cross_file_copies(conformed: DataFrame) -> DataFrame:
         F.count_distinct("_source_file").alias("files"),
         F.sum(COPIES).cast("long").alias("copies"),
         F.max_by("_source_file", F.col("_first").cast("int")).alias("first_file"),
-        F.max(F.date_format("pickup_datetime", "yyyy-MM")).alias("pickup_period"),
+        F.max(year_month(F.col("pickup_datetime"))).alias("pickup_period"),
         F.max(F.col("_first") & F.col("_early").isNull()).alias("kept_valid"),
     )
     return per_trip.where(F.col("files") >= 2).select(

@@ -1,8 +1,8 @@
 -- Keyed and conformed trips: the key hashes the 21 typed columns before any replacement.
 SELECT md5(concat_ws(chr(31),
            coalesce(CAST(vendor_id AS VARCHAR), '~'),
-           coalesce(strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S.%f'), '~'),
-           coalesce(strftime(dropoff_datetime, '%Y-%m-%d %H:%M:%S.%f'), '~'),
+           coalesce(CAST(pickup_datetime AS VARCHAR), '~'),
+           coalesce(CAST(dropoff_datetime AS VARCHAR), '~'),
            coalesce(CAST(passenger_count AS VARCHAR), '~'),
            coalesce(CAST(trip_distance AS VARCHAR), '~'),
            coalesce(CAST(rate_code_id AS VARCHAR), '~'),
