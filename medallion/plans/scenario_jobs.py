@@ -428,3 +428,33 @@ def publish_layer_objects(spark: SparkSession, folder: str) -> DataFrame:
     tables = build_all(wh, inputs.catalogs.tables)
     rows = [(PUBLISHED[name][0], name, PUBLISHED[name][1]) for name in tables if name in PUBLISHED]
     return spark.createDataFrame(rows, OBJECT_SCHEMA)
+
+
+# Streams ------------------------------------------------------------------
+
+
+def stream_period_high_water(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-period rows and latest load instant, maintained by a stream."""
+    from medallion.streaming.landing import track_high_water
+
+    wh, _ = _warehouse(spark, folder, "stream-high-water")
+    return track_high_water(spark, wh.landing_path, wh.path("stream", "high_water"), wh.path("stream", "high_water_cp"), 4)
+
+
+def _stream_classifier(spark: SparkSession, folder: str, label: str):
+    from medallion.streaming.classifier import StreamingClassifier
+
+    wh, _ = _warehouse(spark, folder, label)
+    classifier = StreamingClassifier(spark, wh.path("stream", "classify"), wh.catalogs())
+    classifier.run(wh.landing_path, wh.path("stream", "classify_cp"), files_per_trigger=4)
+    return classifier
+
+
+def stream_classify_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged table kept current by classifying landing rows as they stream in."""
+    return _stream_classifier(spark, folder, "stream-classify").staged()
+
+
+def stream_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running rejected-row counts per period and reason from the landing stream."""
+    return _stream_classifier(spark, folder, "stream-counts").rejection_counts()

@@ -139,8 +139,8 @@ def early_rejection(max_minutes: int = MAX_TRIP_MINUTES, max_miles: int = MAX_TR
     return expr
 
 
-def _ranked_copy_groups(conformed: DataFrame, within_period: bool, **limits) -> DataFrame:
-    """Identical conformed rows collapsed with a count, the first group flagged.
+def rule_groups(conformed: DataFrame, **limits) -> DataFrame:
+    """Identical conformed rows collapsed with a count and their rule 1-9 reason.
 
     Rows with the same trip key have equal business columns; with equal file
     and load instant they are equal in every column, hence equal in rules 1-9
@@ -148,35 +148,66 @@ def _ranked_copy_groups(conformed: DataFrame, within_period: bool, **limits) ->
     ranks first for its trip keeps one valid row (unless a rule 1-9 rejects
     it) and every other copy is a duplicate.
     """
+    return copy_groups(conformed.withColumn("_early", early_rejection(**limits)))
+
+
+def merge_groups(groups: DataFrame) -> DataFrame:
+    """Groups from several batches combined: equal groups add their counts."""
+    keys = [c for c in groups.columns if c != COPIES]
+    return groups.groupBy(*keys).agg(F.sum(COPIES).cast("long").alias(COPIES))
+
+
+def rank_groups(groups: DataFrame, within_period: bool = False) -> DataFrame:
+    """Flag the group that ranks first among the copies of its trip."""
     keys = ["trip_id", "_source_period"] if within_period else ["trip_id"]
-    groups = copy_groups(conformed.withColumn("_early", early_rejection(**limits)))
     return flag_first_group(groups, keys, copy_order(), "_first")
 
 
+def _ranked_copy_groups(conformed: DataFrame, within_period: bool, **limits) -> DataFrame:
+    return rank_groups(rule_groups(conformed, **limits), within_period)
+
+
 def _outcome(reason: Column, n: Column) -> Column:
     """``n`` output rows that carry ``reason``."""
     return F.struct(reason.cast("string").alias("_reason"), n.cast("long").alias("_n"))
 
 
-def classify_rejections(conformed: DataFrame, within_period: bool = False, **limits) -> DataFrame:
-    """Every conformed row with its first matching rejection reason, or NULL.
-
-    Duplicates rank all copies of a trip (``within_period`` confines ranking
-    to one file period) by load recency, then file name, including copies
-    that an earlier rule rejects.
-    """
-    ranked = _ranked_copy_groups(conformed, within_period, **limits)
+def group_outcomes(ranked: DataFrame) -> DataFrame:
+    """Each ranked group as (row template, reason, number of rows)."""
     early, first, copies = F.col("_early"), F.col("_first"), F.col(COPIES)
     outcomes = (
         F.when(early.isNotNull(), F.array(_outcome(early, copies)))
         .when(first, F.array(_outcome(F.lit(None), F.lit(1)), _outcome(F.lit("duplicate"), copies - 1)))
         .otherwise(F.array(_outcome(F.lit("duplicate"), copies)))
     )
-    templates = ranked.select(*CONFORMED_COLUMNS, F.inline(outcomes)).where(F.col("_n") > 0)
-    rows = replicate_rows(templates, count_col="_n")
+    return ranked.select(*CONFORMED_COLUMNS, F.inline(outcomes)).where(F.col("_n") > 0)
+
+
+def expand_groups(ranked: DataFrame) -> DataFrame:
+    """Staged rows regenerated from ranked groups."""
+    rows = replicate_rows(group_outcomes(ranked), count_col="_n")
     return rows.select(*CONFORMED_COLUMNS, F.col("_reason").alias("rejection_reason"))
 
 
+def reason_counts(ranked: DataFrame) -> DataFrame:
+    """Rows per file period and reason (NULL = valid), without expanding copies."""
+    return (
+        group_outcomes(ranked)
+        .groupBy("_source_period", F.col("_reason").alias("rejection_reason"))
+        .agg(F.sum("_n").cast("long").alias("rows"))
+    )
+
+
+def classify_rejections(conformed: DataFrame, within_period: bool = False, **limits) -> DataFrame:
+    """Every conformed row with its first matching rejection reason, or NULL.
+
+    Duplicates rank all copies of a trip (``within_period`` confines ranking
+    to one file period) by load recency, then file name, including copies
+    that an earlier rule rejects.
+    """
+    return expand_groups(_ranked_copy_groups(conformed, within_period, **limits))
+
+
 def valid_from_conformed(conformed: DataFrame, within_period: bool = False, **limits) -> DataFrame:
     """The valid rows of :func:`classify_rejections` without expanding copies.
 
