@@ -29,6 +29,7 @@ from medallion.plans.trip_schema import (
     LANDING_BUSINESS,
     LANDING_COLUMNS,
     LANDING_SCHEMA,
+    STAGED_COLUMNS,
     TRIP_FILE_TEMPLATE,
 )
 from medallion.plans.warehouse import Warehouse
@@ -202,7 +203,7 @@ def replace_periods(spark: SparkSession, folder: str) -> DataFrame:
     batch = silver.classify_rejections(silver.conformed_from_landing(loaded, catalogs))
     replace_partitions(batch, target, ["_source_period"])
     replace_partitions(batch, target, ["_source_period"])
-    return read_table(spark, target)
+    return read_table(spark, target).select(*STAGED_COLUMNS)
 
 
 def build_staged_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,9 +266,9 @@ def _period_fingerprints(df: DataFrame) -> DataFrame:
 
 
 def _period_files(df: DataFrame) -> DataFrame:
-    """Per period: the sorted list of data files holding its rows."""
+    """Per period: rows and the sorted list of data files holding them."""
     return df.select("_source_period", F.col("_metadata.file_path").alias("f")).groupBy("_source_period").agg(
-        F.sort_array(F.collect_set("f")).alias("files")
+        F.count(F.lit(1)).alias("rows"), F.sort_array(F.collect_set("f")).alias("files")
     )
 
 
@@ -283,14 +284,11 @@ def rerun_without_changes(spark: SparkSession, folder: str) -> DataFrame:
     wh, _ = _warehouse(spark, folder, "rerun")
     _full_build(wh)
     before = {
-        "staged_trips": _snapshot(wh, _period_files(wh.staged()).join(_period_fingerprints(wh.staged()), "_source_period", "full"), "staged_before"),
-        "fct_trips": _snapshot(wh, _period_files(wh.fact()).join(_period_fingerprints(wh.fact()), "_source_period", "full"), "fact_before"),
+        "staged_trips": _snapshot(wh, _period_files(wh.staged()), "staged_before"),
+        "fct_trips": _snapshot(wh, _period_files(wh.fact()), "fact_before"),
     }
     _incremental_build(wh)
-    after = {
-        "staged_trips": _period_files(wh.staged()).join(_period_fingerprints(wh.staged()), "_source_period", "full"),
-        "fct_trips": _period_files(wh.fact()).join(_period_fingerprints(wh.fact()), "_source_period", "full"),
-    }
+    after = {"staged_trips": _period_files(wh.staged()), "fct_trips": _period_files(wh.fact())}
     parts = []
     for model in before:
         b, a = before[model].alias("b"), after[model].alias("a")

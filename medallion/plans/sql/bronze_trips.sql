@@ -5,4 +5,4 @@ SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, t
        request_source, _source_file,
        nullif(regexp_extract(_source_file, '[0-9]{4}-[0-9]{2}'), '') AS _source_period,
        _loaded_at
-FROM trip_raw
+FROM landing_rows
