@@ -13,7 +13,8 @@ over tasks before they are expanded.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,26 @@ def with_rank_offsets(
     return groups.withColumn(offset, F.coalesce(F.sum(count_col).over(w), F.lit(0)).cast("long"))
 
 
+def _explode_counts(df: DataFrame, count_col: str, index_col: str) -> DataFrame:
+    # sequence(1, 0) would count down, so empty counts are filtered first.
+    n = F.col(count_col)
+    return df.where(n > 0).withColumn(index_col, F.explode(F.sequence(F.lit(1).cast("long"), n)))
+
+
+def _explode_spread(df: DataFrame, count_col: str, index_col: str, chunk_rows: int) -> DataFrame:
+    """Cut counts into chunks, hash-spread the chunks over tasks, then expand."""
+    n, chunk = F.col(count_col), "__chunk"
+    chunks = F.ceil(n / F.lit(chunk_rows)).cast("long")
+    first = F.col(chunk) * chunk_rows + 1
+    last = F.least((F.col(chunk) + 1) * chunk_rows, n)
+    return (
+        df.withColumn(chunk, F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
+        .repartition(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], F.col(chunk)))
+        .withColumn(index_col, F.explode(F.sequence(first, last)))
+        .drop(chunk)
+    )
+
+
 def replicate_rows(
     df: DataFrame, count_col: str = COPIES, index_col: str = "_copy", chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
@@ -57,22 +78,43 @@ def replicate_rows(
     descriptors cross the extra exchange.  Rows with a count of 0 vanish.
     """
     n = F.col(count_col)
-    # sequence(1, 0) would count down, so empty counts are filtered first.
-    small = df.where((n > 0) & (n <= chunk_rows)).withColumn(index_col, F.explode(F.sequence(F.lit(1).cast("long"), n)))
-    chunk = "__chunk"
-    chunks = F.ceil(n / F.lit(chunk_rows)).cast("long")
-    first = F.col(chunk) * chunk_rows + 1
-    last = F.least((F.col(chunk) + 1) * chunk_rows, n)
-    big = (
-        df.where(n > chunk_rows)
-        .withColumn(chunk, F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
-        .repartition(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], F.col(chunk)))
-        .withColumn(index_col, F.explode(F.sequence(first, last)))
-        .drop(chunk)
-    )
+    small = _explode_counts(df.where(n <= chunk_rows), count_col, index_col)
+    big = _explode_spread(df.where(n > chunk_rows), count_col, index_col, chunk_rows)
     return small.unionByName(big)
 
 
+def expand_ranked_groups(
+    groups: DataFrame,
+    keys: Sequence[str],
+    templates: Callable[[DataFrame], DataFrame],
+    count_col: str,
+    index_col: str = "_copy",
+    chunk_rows: int = CHUNK_ROWS,
+    group_count: str = COPIES,
+) -> DataFrame:
+    """Rank copy groups per key and expand the resulting row templates.
+
+    ``templates`` ranks the groups (a window per key) and returns row
+    templates with a row count in ``count_col``.  The common path ranks every
+    group once and expands templates of at most ``chunk_rows`` rows in place.
+    Keys owning a group of more than ``chunk_rows`` copies -- a handful, if
+    any -- are ranked again on their own (a semi join against those keys) and
+    their large templates are expanded chunk by chunk across tasks, so the
+    full ranking is never repeated and no task expands an unbounded group.
+    """
+    common = templates(groups).where(F.col(count_col) <= chunk_rows)
+    hot_keys = groups.where(F.col(group_count) > chunk_rows).select(*[F.col(k).alias(f"__hot_{k}") for k in keys]).distinct()
+    # Keys match NULL-safely (a NULL key is one group).  The condition on the
+    # group count keeps the semi join above the grouping, so the hot path
+    # reuses the grouped rows instead of re-reading the input.
+    match = [groups[k].eqNullSafe(hot_keys[f"__hot_{k}"]) for k in keys] + [groups[group_count] > 0]
+    hot_groups = groups.join(hot_keys, reduce(lambda a, b: a & b, match), "left_semi")
+    hot = templates(hot_groups).where(F.col(count_col) > chunk_rows)
+    return _explode_counts(common, count_col, index_col).unionByName(
+        _explode_spread(hot, count_col, index_col, chunk_rows)
+    )
+
+
 def rank_copies(
     df: DataFrame,
     keys: Sequence[str],
@@ -87,7 +129,7 @@ def rank_copies(
     the single-task sort of a hot key.
     """
     cols = list(dict.fromkeys([*keys, *order_columns]))
-    groups = with_rank_offsets(copy_groups(df.select(*cols), cols), keys, order)
-    out = replicate_rows(groups)
+    groups = copy_groups(df.select(*cols), cols)
+    out = expand_ranked_groups(groups, keys, lambda g: with_rank_offsets(g, keys, order), COPIES)
     rank = (F.col("_offset") + F.col("_copy")).cast("int").alias(rank_col)
     return out.select(*keys, rank, *[c for c in cols if c not in keys])

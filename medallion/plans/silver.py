@@ -14,7 +14,14 @@ from medallion.functions.keys import surrogate_key
 from medallion.functions.numeric import null_unless_positive, to_decimal, to_int, zero_if_null
 from medallion.functions.temporal import duration_minutes, year_month
 from medallion.functions.text import clean_label, flag_to_boolean, upper_trimmed
-from medallion.operators.dedup import COPIES, copy_groups, flag_first_group, rank_copies, replicate_rows
+from medallion.operators.dedup import (
+    COPIES,
+    copy_groups,
+    expand_ranked_groups,
+    flag_first_group,
+    rank_copies,
+    replicate_rows,
+)
 from medallion.operators.joins import conform_code, member_of, with_membership
 from medallion.plans.bronze import bronze_trips
 from medallion.plans.inputs import Catalogs
@@ -184,11 +191,22 @@ def group_outcomes(ranked: DataFrame) -> DataFrame:
 
 
 def expand_groups(ranked: DataFrame) -> DataFrame:
-    """Staged rows regenerated from ranked groups."""
+    """Staged rows regenerated from already ranked groups."""
     rows = replicate_rows(group_outcomes(ranked), count_col="_n")
     return rows.select(*CONFORMED_COLUMNS, F.col("_reason").alias("rejection_reason"))
 
 
+def classify_groups(groups: DataFrame, within_period: bool = False) -> DataFrame:
+    """Staged rows from unranked copy groups: rank, then expand.
+
+    Only trips owning a very large copy group are ranked a second time, for
+    their chunked expansion; every other group is ranked once.
+    """
+    keys = ["trip_id", "_source_period"] if within_period else ["trip_id"]
+    rows = expand_ranked_groups(groups, keys, lambda g: group_outcomes(rank_groups(g, within_period)), "_n")
+    return rows.select(*CONFORMED_COLUMNS, F.col("_reason").alias("rejection_reason"))
+
+
 def reason_counts(ranked: DataFrame) -> DataFrame:
     """Rows per file period and reason (NULL = valid), without expanding copies."""
     return (
@@ -205,7 +223,7 @@ def classify_rejections(conformed: DataFrame, within_period: bool = False, **lim
     to one file period) by load recency, then file name, including copies
     that an earlier rule rejects.
     """
-    return expand_groups(_ranked_copy_groups(conformed, within_period, **limits))
+    return classify_groups(rule_groups(conformed, **limits), within_period)
 
 
 def valid_from_conformed(conformed: DataFrame, within_period: bool = False, **limits) -> DataFrame:

@@ -92,3 +92,21 @@ def test_reconciliation_reports_null_groups_on_both_sides(spark):
     assert len(rows) == 2 and all(r["_source_period"] is None for r in rows)
     conserved = quality.check_row_conservation(silver, gold).collect()
     assert [(r["_source_period"], r["bronze_rows"], r["silver_rows"]) for r in conserved] == [(None, 1, None)]
+
+
+def test_classification_with_tiny_chunks_matches_default(spark, small_tables, monkeypatch):
+    """Forcing the chunked path for every copy group changes no row."""
+    from medallion.operators import dedup
+    from medallion.plans import model_jobs
+
+    want = Counter(tuple(r) for r in model_jobs.classify_rejections(spark, small_tables).collect())
+    monkeypatch.setattr(dedup, "CHUNK_ROWS", 1)
+    from medallion.plans import silver
+
+    conformed = model_jobs.FullBuild(spark, small_tables).conformed
+    groups = silver.rule_groups(conformed)
+    rows = dedup.expand_ranked_groups(
+        groups, ["trip_id"], lambda g: silver.group_outcomes(silver.rank_groups(g)), "_n", chunk_rows=1
+    ).select(*silver.CONFORMED_COLUMNS, F.col("_reason").alias("rejection_reason"))
+    got = Counter(tuple(r) for r in rows.collect())
+    assert got == want
