@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 # Largest lookup we broadcast: a few MB even with wide rows.
 BROADCAST_MAX_ROWS = 200_000
-# Largest key set inlined into the plan as a literal IN-set.
-INLINE_MAX_KEYS = 10_000
+# Largest key set inlined into the plan as a literal IN-set; larger sets
+# cost more to plan and compile than a broadcast join.
+INLINE_MAX_KEYS = 300
 
 
 def measure_rows(tables: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from medallion.operators.joins import BROADCAST_MAX_ROWS, measure_rows
+
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is NULL."""
@@ -135,8 +137,18 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-def _row_level(check: Check) -> Column | None:
-    """count_if condition for checks answerable by one pass over the model."""
+def _flag(check: Check) -> str:
+    return f"__has_parent_{check.column}_{check.parent}_{check.parent_field}"
+
+
+def _row_level(check: Check, bounded: frozenset = frozenset()) -> Column | None:
+    """count_if condition for checks answerable by one pass over the model.
+
+    A relationship check is row-level when its parent is bounded: the pass
+    then carries a membership flag from a broadcast join with the parent.
+    """
+    if check.kind == "relationships" and (check.parent, check.parent_field) in bounded:
+        return F.col(check.column).isNotNull() & ~F.col(_flag(check))
     if check.kind == "not_null":
         return F.col(check.column).isNull()
     if check.kind == "accepted_values":
@@ -150,16 +162,30 @@ def _label(check: Check) -> Column:
     return F.struct(F.lit(check.model).alias("model"), F.lit(check.kind).alias("kind"), F.lit(check.target).alias("target"))
 
 
-def failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def bounded_parents(tables: Mapping[str, DataFrame], checks: Sequence[Check], max_rows: int = BROADCAST_MAX_ROWS) -> frozenset:
+    """Relationship parents measured within the broadcast bound (one small job)."""
+    parents = sorted({(c.parent, c.parent_field) for c in checks if c.kind == "relationships"})
+    if not parents:
+        return frozenset()
+    sizes = measure_rows({f"{p}.{f}": tables[p].select(f) for p, f in parents})
+    return frozenset((p, f) for p, f in parents if sizes[f"{p}.{f}"][0] <= max_rows)
+
+
+def failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check], bounded: frozenset = frozenset()) -> DataFrame:
     """One row per check: model, kind, target, failures (a lazy DataFrame)."""
     parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
     for check in checks:
-        if _row_level(check) is not None:
+        if _row_level(check, bounded) is not None:
             by_model.setdefault(check.model, []).append(check)
     for model, model_checks in by_model.items():
-        aggs = [F.count_if(_row_level(c)).alias(f"c{i}") for i, c in enumerate(model_checks)]
-        wide = tables[model].agg(*aggs)
+        rows = tables[model]
+        for c in model_checks:
+            if c.kind == "relationships":
+                keys = F.broadcast(tables[c.parent].select(F.col(c.parent_field).alias("__k")).distinct())
+                rows = rows.join(keys, rows[c.column] == keys["__k"], "left").withColumn(_flag(c), F.col("__k").isNotNull()).drop("__k")
+        aggs = [F.count_if(_row_level(c, bounded)).alias(f"c{i}") for i, c in enumerate(model_checks)]
+        wide = rows.agg(*aggs)
         stacked = F.explode(
             F.array(*[F.struct(_label(c).alias("l"), F.col(f"c{i}").alias("n")) for i, c in enumerate(model_checks)])
         )
@@ -172,7 +198,7 @@ def failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
             )
         )
     for check in checks:
-        if _row_level(check) is not None:
+        if _row_level(check, bounded) is not None:
             continue
         if check.kind == "unique":
             # One failure per value that repeats.
@@ -195,9 +221,16 @@ def failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Checks with their failure count and ``passed`` flag."""
-    return failure_counts(tables, checks).withColumn("passed", F.col("failures") == 0)
+def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], inline_small_parents: bool = True) -> DataFrame:
+    """Checks with their failure count and ``passed`` flag.
+
+    With ``inline_small_parents``, relationship checks whose parent is
+    measured small (a dimension or catalog) join the model's single
+    row-level pass through broadcast joins instead of needing their own
+    aggregation and anti join.
+    """
+    bounded = bounded_parents(tables, checks) if inline_small_parents else frozenset()
+    return failure_counts(tables, checks, bounded).withColumn("passed", F.col("failures") == 0)
 
 
 def empty_results(spark: SparkSession) -> DataFrame:
