@@ -10,6 +10,7 @@ from medallion.operators.joins import bounded_broadcast, collect_small_keys, mea
 from medallion.plans.trip_schema import CATALOG_SCHEMAS, LANDING_COLUMNS
 from medallion.session import prepare_session
 from medallion.sources.catalogs import typed
+from medallion.sources.drift import spread_scan
 
 
 @dataclass
@@ -69,7 +70,7 @@ def read_catalogs(spark: SparkSession, folder: str) -> Catalogs:
 
 def read_landing(spark: SparkSession, folder: str, name: str = "trip_raw") -> DataFrame:
     """The landing table stored as ``<name>.parquet`` in ``folder``."""
-    return read_table(spark, folder, name).select(*LANDING_COLUMNS)
+    return spread_scan(read_table(spark, folder, name).select(*LANDING_COLUMNS))
 
 
 @dataclass

@@ -142,3 +142,20 @@ def build_all(warehouse: Warehouse, delivered_catalogs: Mapping[str, DataFrame],
     pipeline = Pipeline(warehouse, delivered_catalogs, checks=[])
     pipeline.run(full_refresh)
     return pipeline.tables
+
+
+def refresh(
+    warehouse: Warehouse,
+    delivered_catalogs: Mapping[str, DataFrame],
+    periods: Sequence[str],
+    available: Mapping[str, str],
+    loaded_at,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Load the requested months, then build and check every layer.
+
+    Reloading a month replaces its file's landing rows, so running the same
+    refresh again (with a later load instant) leaves the same business rows.
+    """
+    warehouse.backfill(periods, available, loaded_at)
+    return transform_and_test(warehouse, delivered_catalogs, full_refresh)

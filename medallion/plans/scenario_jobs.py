@@ -23,7 +23,7 @@ from medallion.operators.sinks import overwrite_table, read_table, replace_parti
 from medallion.plans import silver
 from medallion.plans.checks import declared_checks
 from medallion.plans.inputs import TripInputs, read_table as read_input
-from medallion.plans.pipeline import Pipeline, build_all, transform_and_test as run_transform
+from medallion.plans.pipeline import build_all, refresh, transform_and_test as run_transform
 from medallion.plans.trip_schema import (
     CATALOG_SCHEMAS,
     LANDING_BUSINESS,
@@ -389,8 +389,7 @@ def transform_and_test(spark: SparkSession, folder: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load the requested months, then build and check every model."""
     wh, inputs = _warehouse(spark, folder, "end-to-end")
-    wh.backfill(["2025-02", "2026-08"], delivered(folder), LOAD_INSTANT)
-    return run_transform(wh, inputs.catalogs.tables)
+    return refresh(wh, inputs.catalogs.tables, ["2025-02", "2026-08"], delivered(folder), LOAD_INSTANT)
 
 
 OBJECT_SCHEMA = T.StructType(
