@@ -235,3 +235,19 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], inline_
 
 def empty_results(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], RESULT_SCHEMA)
+
+
+class ChecksFailed(RuntimeError):
+    """Raised by :func:`raise_on_failures` when a check has failures."""
+
+
+def raise_on_failures(results: DataFrame) -> DataFrame:
+    """Fail the run when any check in a :func:`run_checks` report failed.
+
+    Only the failing checks' labels reach the driver.
+    """
+    failed = results.where(~F.col("passed")).select("model", "kind", "target", "failures").collect()
+    if failed:
+        listed = ", ".join(f"{r['model']}.{r['kind']}({r['target']})={r['failures']}" for r in failed)
+        raise ChecksFailed(f"{len(failed)} checks failed: {listed}")
+    return results

@@ -332,3 +332,8 @@ def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Periods where valid trips and the fact disagree on rows or revenue."""
     b = FullBuild(spark, folder)
     return quality.check_reconciliation(b.valid, b.fact, "total_amount")
+
+
+def pickup_lag_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per delivered file picked up before, in or after its month."""
+    return reports.pickup_lag_by_file(FullBuild(spark, folder).bronze)

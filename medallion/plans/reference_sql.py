@@ -192,4 +192,5 @@ JOB_STATEMENTS = {
     "check_expression": "non_positive_trip_spans",
     "check_row_conservation": "unconserved_periods",
     "check_reconciliation": "unreconciled_periods",
+    "pickup_lag_by_file": "pickup_lag_by_file",
 }

@@ -328,3 +328,23 @@ def approx_duration_quantiles_by_borough(fact: DataFrame, locations: DataFrame,
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def pickup_lag_by_file(bronze: DataFrame) -> DataFrame:
+    """Per source file: rows picked up before, in or after the file's month.
+
+    Late rows (an earlier month) and early rows (a later month) are what the
+    out-of-period rule rejects; ``max_months_late`` shows how stale the
+    oldest row of a delivery is.  Rows without a pickup or a file period are
+    counted in ``rows`` only.
+    """
+    pickup_month = F.trunc(F.to_date("tpep_pickup_datetime"), "month")
+    file_month = F.to_date(F.concat(F.col("_source_period"), F.lit("-01")))
+    lag = F.months_between(file_month, pickup_month).cast("int")
+    return bronze.groupBy("_source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag > 0).alias("earlier_month_rows"),
+        F.count_if(lag == 0).alias("in_month_rows"),
+        F.count_if(lag < 0).alias("later_month_rows"),
+        F.max(F.when(lag > 0, lag)).alias("max_months_late"),
+    )

@@ -110,3 +110,13 @@ def test_classification_with_tiny_chunks_matches_default(spark, small_tables, mo
     ).select(*silver.CONFORMED_COLUMNS, F.col("_reason").alias("rejection_reason"))
     got = Counter(tuple(r) for r in rows.collect())
     assert got == want
+
+
+def test_raise_on_failures_names_the_failed_checks(spark):
+    # Made-up rows: one NULL key.
+    df = spark.createDataFrame([(1,), (None,)], "k int")
+    report = quality.run_checks({"t": df}, [quality.Check("t", "not_null", "k", column="k")])
+    with pytest.raises(quality.ChecksFailed, match="t.not_null"):
+        quality.raise_on_failures(report)
+    clean = quality.run_checks({"t": df.where("k is not null")}, [quality.Check("t", "not_null", "k", column="k")])
+    assert quality.raise_on_failures(clean).count() == 1
