@@ -22,8 +22,6 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     # join partitions and turns small joins into broadcasts at run time.
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    # A period or file reload replaces only the partitions it writes.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 
@@ -65,7 +63,7 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed with ``os``."""
+    """Strip a ``file:`` scheme from a local folder path."""
     if path.startswith("file:"):
         path = path[len("file:"):]
         while path.startswith("//"):
