@@ -28,7 +28,6 @@ from medallion.plans.trip_schema import (
     CATALOG_SCHEMAS,
     LANDING_BUSINESS,
     LANDING_COLUMNS,
-    LANDING_SCHEMA,
     STAGED_COLUMNS,
     TRIP_FILE_TEMPLATE,
 )

@@ -26,7 +26,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from medallion.functions.temporal import VALID_PERIOD, period_from_path
 from medallion.operators.incremental import collect_periods, incremental_slice, stale_periods

@@ -1,7 +1,7 @@
 """Small reference catalogs loaded with declared types.
 
 A catalog is a lookup table such as zones or payment types.  Its declared
-types are part of the contract: a value that does not fit fails the load
+types are part of its definition: a value that does not fit fails the load
 instead of becoming NULL.
 """
 
