@@ -59,3 +59,20 @@ def test_check_suite_counts_91_checks(spark, small_tables):
     assert ("bronze_trips", "not_null", "_source_period") in failed
     assert ("staged_trips", "custom", "row_conservation") in failed
     assert all(r["passed"] for r in rows if r["model"].startswith("dim_"))
+
+
+def test_check_suite_failures_match_sql_counts(spark, small_tables):
+    from medallion.plans.reference_sql import reference_sql
+
+    con = compare.duck(small_tables)
+
+    def count(statement):
+        return con.execute(f"SELECT count(*) FROM ({reference_sql(statement)})").fetchall()[0][0]
+
+    failures = {(r["model"], r["kind"], r["target"]): r["failures"] for r in scenario_jobs.quality_check_suite(spark, small_tables).collect()}
+    assert failures[("bronze_trips", "not_null", "_source_period")] == count("null_period_rows")
+    assert failures[("staged_trips", "not_null", "_source_period")] == count("null_period_rows")
+    assert failures[("staged_trips", "custom", "row_conservation")] == count("unconserved_periods")
+    assert failures[("fct_trips", "custom", "reconciliation")] == count("unreconciled_periods")
+    assert failures[("valid_trips", "unique", "trip_id")] == 0
+    assert failures[("trip_raw", "not_null", "_loaded_at")] == 0
