@@ -14,7 +14,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -128,9 +128,9 @@ def _links(rows: DataFrame, texts: DataFrame, threshold: float, steps: Steps) ->
     """Links a, b between different texts that together connect all similar ones found.
 
     In each bucket, the text that shares most buckets with others is compared with
-    all others, not every text with every other.  Texts that aren't linked then,
-    through any bucket, stay for a next round with another text in the middle, until
-    each bucket holds one group or every text has been in the middle.
+    all others, not every text with every other.  Texts that no link joins then,
+    through any bucket, stay for a next round with four times as many texts in the
+    middle, until each bucket holds one group or every text has been in the middle.
     """
     members = steps.save(rows.select("node", F.explode("bands").alias("bucket")))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -138,27 +138,26 @@ def _links(rows: DataFrame, texts: DataFrame, threshold: float, steps: Steps) ->
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
     bags = steps.save(map_texts(texts.join(weights, "node", "left_semi"), {"bag": "binary"}, _bagged, keep=("node",)))
     left = steps.save(members.join(weights, "node").select("bucket", "node", "weight", F.col("node").alias("group")))
-    links, groups = None, left.select("node", "group").limit(0)
-    while True:
-        middles = left.groupBy("bucket").agg(F.max(F.struct("weight", "node", "group")).alias("middle"))
-        pairs = (
-            left.join(middles, "bucket").where("group <> middle.group")
-            .select(F.col("node").alias("a"), F.col("middle.node").alias("b")).distinct()
-        )
-        one, other = bags.toDF("a", "bag_a"), bags.toDF("b", "bag_b")
+    links, groups, middles = None, left.select("node", "group").limit(0), 1
+    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
+    one, other = bags.toDF("a", "bag_a"), bags.toDF("b", "bag_b")
+    while not left.isEmpty():
+        ranked = left.withColumn("rank", F.row_number().over(order))
+        middle = ranked.where(F.col("rank") <= middles).select("bucket", F.col("node").alias("b"), F.col("group").alias("its"), F.col("rank").alias("at"))
+        pairs = ranked.join(middle, "bucket").where("group <> its and rank > at").select(F.col("node").alias("a"), "b").distinct()
         alike = pairs.join(one, "a").join(other, "b").where(similarity("bag_a", "bag_b") >= threshold)
         found = steps.save(alike.select("a", "b"))
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = linked_groups(links, steps)
         rest = (
-            left.join(middles, "bucket").where("node <> middle.node").drop("middle", "group")
+            ranked.where(F.col("rank") > middles).drop("rank", "group")
             .join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
         )
         mixed = rest.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        left = steps.save(rest.join(mixed, "bucket", "left_semi"))
-        if left.isEmpty():
-            return groups
+        left = steps.save(rest.join(mixed, "bucket", "left_semi").select(left.columns))
+        middles *= 4
+    return groups
 
 
 def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
