@@ -103,7 +103,7 @@ def _signed():
         contents = [hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None for own in words]
         bags = [word_runs(own) for own in words if len(own)]
         found = iter(bands(signatures(bags)) if bags else ())
-        return {"content": contents, "bands": [next(found) if len(own) else None for own in words]}
+        return {"_content": contents, "_bands": [next(found) if len(own) else None for own in words]}
 
     return work
 
@@ -170,15 +170,15 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     steps = Steps(docs.sparkSession, "near-duplicates")
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
     signed = steps.save(
-        map_texts(numbered, {"content": "binary", "bands": "array<bigint>"}, _signed, keep=(*docs.columns, "_row"))
+        map_texts(numbered, {"_content": "binary", "_bands": "array<bigint>"}, _signed, keep=(*docs.columns, "_row"))
     )
-    contents = steps.save(signed.where("content is not null").groupBy("content").agg(F.min("_row").alias("node")))
-    first = signed.join(contents, [signed._row == contents.node]).select("node", "text", "bands")
+    contents = steps.save(signed.where("_content is not null").groupBy("_content").agg(F.min("_row").alias("node")))
+    first = signed.join(contents, [signed._row == contents.node]).select("node", "text", F.col("_bands").alias("bands"))
     groups = _links(first, first.select("node", "text"), threshold, steps)
     classes = contents.join(groups, "node", "left").select(
-        F.col("content").alias("_content"), F.coalesce("group", "node").alias("_class")
+        F.col("_content").alias("_same"), F.coalesce("group", "node").alias("_class")
     )
-    joined = signed.join(classes, signed.content == classes._content, "left")
+    joined = signed.join(classes, F.col("_content") == F.col("_same"), "left")
     return joined.select(*docs.columns, "_row", F.coalesce("_class", "_row").alias("_class"))
 
 

@@ -109,12 +109,12 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
                 done = max(done, end)
             return "".join([*parts, text[done:]])
 
-        return lambda texts, more: {"cleaned": map(clean, texts, more)}
+        return lambda texts, more: {"_cleaned": map(clean, texts, more)}
 
     digests = map_texts(docs, {"_content": "binary"}, _digests, keep=docs.columns)
-    joined = digests.join(extra, digests._content == extra.content, "left")
-    cleaned = map_texts(joined, {"cleaned": "string"}, setup, keep=docs.columns, given=("extra",))
-    return cleaned.withColumn("text", F.col("cleaned")).drop("cleaned")
+    joined = digests.join(extra.toDF("_key", "_extra"), F.col("_content") == F.col("_key"), "left")
+    cleaned = map_texts(joined, {"_cleaned": "string"}, setup, keep=docs.columns, given=("_extra",))
+    return cleaned.withColumn("text", F.col("_cleaned")).drop("_cleaned")
 
 
 def _digest(text: str) -> bytes:

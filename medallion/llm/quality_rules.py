@@ -31,8 +31,9 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
     n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines with a
     word that equal an earlier line) and n_repeat_words (words within runs of three
-    words that occur at least twice in the text).
+    words that occur at least twice in the text).  They replace columns of these names.
     """
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     whole = F.coalesce(F.col(text), F.lit(""))
     # Array functions keep a text in its row, so that nothing is shuffled.
     found = docs.withColumn("_words", F.filter(F.split(whole, SPACES), lambda word: word != ""))

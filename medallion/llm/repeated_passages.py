@@ -176,10 +176,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Stretches lie within one text, are compared as UTF-8 and judged on the texts as
     given; all copies go, the first one too.  Adds n_bytes, n_removed, n_spans (runs
     removed) and kept_bytes (what is left, which may end within a character) to the
-    columns of ``docs``, a row for each input row.  A null or short text stays as it is.
+    columns of ``docs``, in place of any of these names, with a row for each input row.
+    A null or short text stays as it is.
     """
+    kinds = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept_bytes": "binary"}
+    docs = docs.drop(*kinds)
     steps = Steps(docs.sparkSession, "repeated-passages")
-    spans = steps.save(repeated_spans(docs.select("text"), steps)).withColumnRenamed("content", "_content")
+    spans = steps.save(repeated_spans(docs.select("text"), steps)).toDF("_content", "_spans")
     digests = map_texts(docs, {"_digest": "binary"}, lambda: lambda texts: {"_digest": map(_digest, texts)}, keep=docs.columns)
     joined = digests.join(spans, digests._digest == spans._content, "left")
 
@@ -200,5 +203,4 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
         return work
 
-    kinds = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept_bytes": "binary"}
-    return map_texts(joined, kinds, cut, keep=docs.columns, given=("spans",))
+    return map_texts(joined, kinds, cut, keep=docs.columns, given=("_spans",))
