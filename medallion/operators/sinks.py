@@ -11,8 +11,10 @@ rerun of the same replacement yields the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -26,9 +28,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of a partition together, so that it gets as many files as its size needs.
+
+    Adaptive execution splits large partitions over several tasks.
+    """
+    return df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Rebuild a table whole (static overwrite)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -37,19 +47,22 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions ``df`` holds rows for; others stay."""
     (
-        df.write.mode("overwrite")
+        _clustered(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows (and, with ``mergeSchema`` on read, new columns)."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def clear_partitions(spark: SparkSession, path: str, column: str, values: Sequence) -> None:
+    """Empty the partitions of these values; a partition write alone leaves those without new rows as they are."""
+    table = spark.read.option("basePath", path).parquet(path)
+    for value in values:
+        rows = table.where(F.col(column).cast("string") == str(value))
+        file = rows.select("_metadata.file_path").first()
+        if file:
+            folder = unquote(file[0]).rpartition("/")[0]
+            rows.drop(column).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, merge_schema: bool = False) -> DataFrame:

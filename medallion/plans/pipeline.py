@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -30,10 +31,10 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "holiday_calendar": (),
     "bronze_trips": (),
     "bronze_zones": ("zone_catalog",),
+    "silver_zones": ("bronze_zones",),
     "staged_trips": ("bronze_trips", "zone_catalog", "taxi_vendors", "rate_codes", "payment_types"),
     "valid_trips": ("staged_trips",),
     "rejected_trips": ("staged_trips",),
-    "silver_zones": ("bronze_zones",),
     "dim_date": ("holiday_calendar",),
     "dim_time": (),
     "dim_location": ("silver_zones",),
@@ -113,9 +114,20 @@ class Pipeline:
             raise ValueError(f"unknown model {model}")
         return wh.table("gold", model)
 
+    def order(self) -> list[str]:
+        """Models after all that they, and the checks on them, read."""
+        after = {model: list(inputs) for model, inputs in DEPENDENCIES.items()}
+        for check in self.checks:
+            parent = CHECK_OWNER.get(check.parent, check.parent)
+            owner = CHECK_OWNER.get(check.model, check.model)
+            if parent in after and owner in after and parent != owner:
+                after[owner].append(parent)
+        return list(TopologicalSorter(after).static_order())
+
     def run(self, full_refresh: bool = False) -> BuildReport:
         report = BuildReport()
-        for model, inputs in DEPENDENCIES.items():
+        for model in self.order():
+            inputs = DEPENDENCIES[model]
             if any(report.statuses.get(i, ("built",))[0] != "built" for i in inputs):
                 report.statuses[model] = ("skipped", None)
                 continue

@@ -164,7 +164,6 @@ JOB_STATEMENTS = {
     "code_dimensions": "code_dimensions",
     "fct_trips": "fct_trips",
     "star_join_trips": "star_join_trips",
-    "trips_by_borough_month": "trips_by_borough_month",
     "tips_by_payment_and_daypart": "tips_by_payment_and_daypart",
     "rejection_summary": "rejection_summary",
     "load_audit": "load_audit",

@@ -339,7 +339,7 @@ def pickup_lag_by_file(bronze: DataFrame) -> DataFrame:
     counted in ``rows`` only.
     """
     pickup_month = F.trunc(F.to_date("tpep_pickup_datetime"), "month")
-    file_month = F.to_date(F.concat(F.col("_source_period"), F.lit("-01")))
+    file_month = F.try_to_date(F.concat(F.col("_source_period"), F.lit("-01")))
     lag = F.months_between(file_month, pickup_month).cast("int")
     return bronze.groupBy("_source_file").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from medallion.functions.temporal import VALID_PERIOD, period_from_path
 from medallion.operators.incremental import collect_periods, incremental_slice, stale_periods
-from medallion.operators.sinks import overwrite_table, read_table, replace_partitions, table_exists
+from medallion.operators.sinks import clear_partitions, overwrite_table, read_table, replace_partitions, table_exists
 from medallion.plans import bronze, gold, silver
 from medallion.plans.inputs import Catalogs
 from medallion.plans.trip_schema import (
@@ -109,6 +109,9 @@ class Warehouse:
         Returns the landing rows the file has after the load.
         """
         rows = scan_by_name(self.spark, {name: location}, LANDING_BUSINESS)
+        if rows.isEmpty():
+            clear_partitions(self.spark, self.landing_path, "_source_file", [name])
+            return 0
         self.replace_files(load_lineage(rows, loaded_at))
         return self.landing().where(F.col("_source_file") == name).count()
 
@@ -205,15 +208,23 @@ class Warehouse:
             batch = self._classify(source, catalogs, within_period, extra_columns)
             overwrite_table(batch, self.staged_path, ["_source_period"])
             return collect_periods(self.staged().select("_source_period"))
+        gone = self._clear_withdrawn(source, self.staged(), self.staged_path)
         periods = [p for p in collect_periods(stale_periods(source, self.staged())) if p is not None]
         if not periods:
-            return []
+            return gone
         # The period is a function of the file path, the landing partition
         # column, so this filter prunes landing partitions.
         wanted = source.where(period_from_path(F.col("_source_file")).isin(periods))
         batch = self._classify(incremental_slice(wanted, periods), catalogs, within_period, extra_columns)
         replace_partitions(batch, self.staged_path, ["_source_period"])
-        return periods
+        return gone + periods
+
+    def _clear_withdrawn(self, source: DataFrame, target: DataFrame, path: str) -> list[str]:
+        """Empty the target's periods that the source no longer has, never the NULL period."""
+        held, given = (set(collect_periods(df.select("_source_period").distinct())) for df in (target, source))
+        gone = sorted(held - given - {None})
+        clear_partitions(self.spark, path, "_source_period", gone)
+        return gone
 
     @staticmethod
     def _classify(source, catalogs, within_period, extra_columns) -> DataFrame:
@@ -238,11 +249,12 @@ class Warehouse:
         if full_refresh or not table_exists(self.spark, self.fact_path):
             overwrite_table(gold.fct_trips(valid), self.fact_path, ["_source_period"])
             return collect_periods(self.fact().select("_source_period"))
+        gone = self._clear_withdrawn(valid, self.fact(), self.fact_path)
         periods = [p for p in collect_periods(stale_periods(valid, self.fact())) if p is not None]
         if not periods:
-            return []
+            return gone
         replace_partitions(gold.fct_trips(incremental_slice(valid, periods)), self.fact_path, ["_source_period"])
-        return periods
+        return gone + periods
 
     def build_dimensions(self, catalogs: Catalogs) -> dict[str, str]:
         """Write the six dimensions and the cleaned zones, each rebuilt whole."""

@@ -106,18 +106,3 @@ def drift_report(file_label: str, file_schema: T.StructType, target: T.StructTyp
         if field.name.lower() not in targets:
             rows.append((file_label, field.name, field.name, type_name(field.dataType), None, "dropped"))
     return rows
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session has cores.
-
-    A file written as a single row group cannot be split, so the projection
-    after it would run as one task.  Large inputs have many splits and pass
-    through unchanged; a small one costs one shuffle of its raw rows.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if partitions < cores else df
