@@ -51,9 +51,3 @@ def incremental_slice(source: DataFrame, periods: list[str | None], period: str
     if not wanted:
         return source.where(F.lit(False))
     return source.where(F.col(period).isin(wanted))
-
-
-def semi_slice(source: DataFrame, stale: DataFrame, period: str = "_source_period") -> DataFrame:
-    """The same restriction as a semi join, for a lazily computed stale list."""
-    keys = stale.select(F.col(period).alias("__p")).where(F.col("__p").isNotNull())
-    return source.join(keys, source[period] == keys["__p"], "left_semi")

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 # Largest lookup we broadcast: a few MB even with wide rows.
 BROADCAST_MAX_ROWS = 200_000
-# Largest key set inlined into the plan as a literal IN-set; larger sets
-# cost more to plan and compile than a broadcast join.
-INLINE_MAX_KEYS = 300
 
 
 def measure_rows(tables: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
@@ -65,25 +62,3 @@ def conform_code(df: DataFrame, column: str, keys: DataFrame, unknown: int, uniq
     out = with_membership(df, F.col(column), keys, flag, unique)
     conformed = F.when(F.col(flag), F.col(column)).otherwise(F.lit(unknown)).cast(df.schema[column].dataType)
     return out.withColumn(column, conformed).drop(flag)
-
-
-def collect_small_keys(tables: Mapping[str, DataFrame], sizes: Mapping[str, tuple[int, int]], max_keys: int = INLINE_MAX_KEYS) -> dict[str, list]:
-    """Distinct first-column keys of the tables measured at most ``max_keys`` rows.
-
-    One job for all of them.  Like a broadcast, the keys pass through the
-    driver once; the measured bound keeps that small.
-    """
-    small = {name: df for name, df in tables.items() if sizes[name][0] <= max_keys}
-    if not small:
-        return {}
-    parts = [df.select(F.lit(name).alias("t"), F.col(df.columns[0]).cast("long").alias("k")) for name, df in small.items()]
-    rows = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("k").isNotNull()).distinct().collect()
-    keys: dict[str, list] = {name: [] for name in small}
-    for row in rows:
-        keys[row["t"]].append(row["k"])
-    return {name: sorted(values) for name, values in keys.items()}
-
-
-def member_of(key: Column, values: list) -> Column:
-    """``key`` in a literal set, false (not NULL) for a NULL key."""
-    return F.coalesce(key.isin(values), F.lit(False)) if values else F.lit(False)

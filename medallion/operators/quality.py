@@ -14,9 +14,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from medallion.operators.joins import BROADCAST_MAX_ROWS, measure_rows
 
@@ -110,8 +109,8 @@ def check_reconciliation(
 class Check:
     """One declared check on one model.
 
-    ``kind`` is not_null, unique, relationships, accepted_values, expression
-    or custom.  ``target`` names the column, the expression slot, or the
+    ``kind`` is not_null, unique, relationships, accepted_values, expression,
+    custom, or rows, which reports the number of rows instead of failures.  ``target`` names the column, the expression slot, or the
     custom check.  Custom checks carry a function from the table mapping to
     their violation DataFrame.
     """
@@ -127,16 +126,6 @@ class Check:
     custom: Callable[[Mapping[str, DataFrame]], DataFrame] | None = field(default=None, compare=False)
 
 
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("target", T.StringType()),
-        T.StructField("failures", T.LongType()),
-    ]
-)
-
-
 def _flag(check: Check) -> str:
     return f"__has_parent_{check.column}_{check.parent}_{check.parent_field}"
 
@@ -149,6 +138,8 @@ def _row_level(check: Check, bounded: frozenset = frozenset()) -> Column | None:
     """
     if check.kind == "relationships" and (check.parent, check.parent_field) in bounded:
         return F.col(check.column).isNotNull() & ~F.col(_flag(check))
+    if check.kind == "rows":
+        return F.lit(True)
     if check.kind == "not_null":
         return F.col(check.column).isNull()
     if check.kind == "accepted_values":
@@ -233,10 +224,6 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], inline_
     return failure_counts(tables, checks, bounded).withColumn("passed", F.col("failures") == 0)
 
 
-def empty_results(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RESULT_SCHEMA)
-
-
 class ChecksFailed(RuntimeError):
     """Raised by :func:`raise_on_failures` when a check has failures."""
 

@@ -65,16 +65,13 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: Sequen
             rows.drop(column).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, merge_schema: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a table written by these sinks, columns in ``schema`` order.
 
     With an explicit schema, partition values keep their declared types (a
     period such as '2025-02' stays a string).
     """
-    reader = spark.read
-    if merge_schema:
-        reader = reader.option("mergeSchema", "true")
     if schema is not None:
-        df = reader.schema(schema).parquet(path)
+        df = spark.read.schema(schema).parquet(path)
         return df.select(*[f.name for f in schema.fields])
-    return reader.parquet(path)
+    return spark.read.parquet(path)

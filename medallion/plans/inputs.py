@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medallion.operators.joins import bounded_broadcast, collect_small_keys, measure_rows
+from medallion.operators.joins import bounded_broadcast, measure_rows
 from medallion.plans.trip_schema import CATALOG_SCHEMAS, LANDING_COLUMNS
 from medallion.session import prepare_session
 from medallion.sources.catalogs import typed
@@ -22,14 +22,11 @@ class Catalogs:
 
     tables: dict[str, DataFrame]
     sizes: dict[str, tuple[int, int]] = field(default_factory=dict)
-    inline_keys: dict[str, list] = field(default_factory=dict)
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> "Catalogs":
         typed_tables = {name: typed(df, CATALOG_SCHEMAS[name]) for name, df in tables.items()}
-        sizes = measure_rows(typed_tables)
-        keyed = {n: df for n, df in typed_tables.items() if n != "holiday_calendar"}
-        return cls(typed_tables, sizes, collect_small_keys(keyed, sizes))
+        return cls(typed_tables, measure_rows(typed_tables))
 
     @staticmethod
     def typed_table(name: str, df: DataFrame) -> DataFrame:

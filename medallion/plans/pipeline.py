@@ -15,7 +15,8 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from medallion.operators.quality import Check, run_checks
+from medallion.operators.quality import Check, ChecksFailed, raise_on_failures, run_checks
+from medallion.operators.sinks import overwrite_table, read_table
 from medallion.plans import bronze, gold, silver
 from medallion.plans.checks import declared_checks
 from medallion.plans.inputs import Catalogs
@@ -125,6 +126,7 @@ class Pipeline:
         return list(TopologicalSorter(after).static_order())
 
     def run(self, full_refresh: bool = False) -> BuildReport:
+        """Build every model whose inputs were built; its rows are counted in the pass of its checks."""
         report = BuildReport()
         for model in self.order():
             inputs = DEPENDENCIES[model]
@@ -133,27 +135,52 @@ class Pipeline:
                 continue
             df = self._build(model, full_refresh)
             self.tables[model] = df
-            own = self._checks_of(model)
-            failures = 0
-            if own:
-                results = run_checks(self.tables, own).collect()
-                report.check_results += [tuple(r) for r in results]
-                failures = sum(1 for r in results if not r["passed"])
-            report.statuses[model] = ("failed" if failures else "built", df.count())
+            results = run_checks(self.tables, [Check(model, "rows", "rows"), *self._checks_of(model)]).collect()
+            checked = [r for r in results if r["kind"] != "rows"]
+            report.check_results += [tuple(r) for r in checked]
+            (rows,) = (r["failures"] for r in results if r["kind"] == "rows")
+            report.statuses[model] = ("built" if all(r["passed"] for r in checked) else "failed", rows)
         return report
 
+    def build_all(self, full_refresh: bool = False) -> dict[str, DataFrame]:
+        """Build every model, neither checked nor counted, and return them by name."""
+        for model in self.order():
+            self.tables[model] = self._build(model, full_refresh)
+        return self.tables
+
 
-def transform_and_test(warehouse: Warehouse, delivered_catalogs: Mapping[str, DataFrame], full_refresh: bool = False) -> DataFrame:
-    """Build and check every model; one row per model with status and rows."""
+def transform_and_test(
+    warehouse: Warehouse, delivered_catalogs: Mapping[str, DataFrame], full_refresh: bool = False, report_only: bool = False
+) -> DataFrame:
+    """Build and check every model; one row per model with status and rows.
+
+    The report is stored as ``audit/build_report``.  Then a failed check fails
+    the run, unless ``report_only``.
+    """
     report = Pipeline(warehouse, delivered_catalogs).run(full_refresh)
-    return warehouse.spark.createDataFrame(report.rows(), STATUS_SCHEMA)
+    path = warehouse.path("audit", "build_report")
+    overwrite_table(warehouse.spark.createDataFrame(report.rows(), STATUS_SCHEMA).coalesce(1), path)
+    failed = [f"{model}.{kind}({target})={n}" for model, kind, target, n, passed in report.check_results if not passed]
+    if failed and not report_only:
+        raise ChecksFailed(f"{len(failed)} checks failed: {', '.join(failed)}")
+    return read_table(warehouse.spark, path, STATUS_SCHEMA)
 
 
 def build_all(warehouse: Warehouse, delivered_catalogs: Mapping[str, DataFrame], full_refresh: bool = False) -> dict[str, DataFrame]:
     """Build every model without gating and return them by name."""
-    pipeline = Pipeline(warehouse, delivered_catalogs, checks=[])
-    pipeline.run(full_refresh)
-    return pipeline.tables
+    return Pipeline(warehouse, delivered_catalogs, checks=[]).build_all(full_refresh)
+
+
+def check_layers(warehouse: Warehouse, tables: Mapping[str, DataFrame], report_only: bool = False) -> DataFrame:
+    """Run all declared checks over built models; one row per check.
+
+    The report is stored as ``audit/check_report``.  Then a failed check fails
+    the run, unless ``report_only``.
+    """
+    path = warehouse.path("audit", "check_report")
+    overwrite_table(run_checks(tables, declared_checks()), path)
+    results = read_table(warehouse.spark, path)
+    return results if report_only else raise_on_failures(results)
 
 
 def refresh(
@@ -163,11 +190,13 @@ def refresh(
     available: Mapping[str, str],
     loaded_at,
     full_refresh: bool = False,
+    report_only: bool = False,
 ) -> DataFrame:
     """Load the requested months, then build and check every layer.
 
     Reloading a month replaces its file's landing rows, so running the same
     refresh again (with a later load instant) leaves the same business rows.
+    A failed check fails the run after its report is stored, unless ``report_only``.
     """
     warehouse.backfill(periods, available, loaded_at)
-    return transform_and_test(warehouse, delivered_catalogs, full_refresh)
+    return transform_and_test(warehouse, delivered_catalogs, full_refresh, report_only)

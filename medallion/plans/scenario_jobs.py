@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medallion.operators import quality
 from medallion.operators.incremental import incremental_slice, stale_periods as stale_period_list
 from medallion.operators.sinks import overwrite_table, read_table, replace_partitions
 from medallion.plans import silver
-from medallion.plans.checks import declared_checks
-from medallion.plans.inputs import TripInputs, read_table as read_input
-from medallion.plans.pipeline import build_all, refresh, transform_and_test as run_transform
+from medallion.plans.inputs import Catalogs, TripInputs, read_table as read_input
+from medallion.plans.pipeline import build_all, check_layers, refresh, transform_and_test as run_transform
+from medallion.plans.published import publish, published_objects
 from medallion.plans.trip_schema import (
     CATALOG_SCHEMAS,
     LANDING_BUSINESS,
     LANDING_COLUMNS,
+    LANDING_SCHEMA,
     STAGED_COLUMNS,
     TRIP_FILE_TEMPLATE,
 )
@@ -60,6 +60,10 @@ def _warehouse(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse,
     return wh, inputs
 
 
+def _deliver_seeds(wh: Warehouse, folder: str) -> None:
+    wh.write_seeds({n: Catalogs.typed_table(n, read_input(wh.spark, folder, n)) for n in CATALOG_SCHEMAS})
+
+
 def _full_build(wh: Warehouse) -> None:
     catalogs = wh.catalogs()
     wh.build_staged(catalogs, full_refresh=True)
@@ -152,7 +156,7 @@ CATALOG_REPORT_SCHEMA = T.StructType(
 def load_seed_catalogs(spark: SparkSession, folder: str) -> DataFrame:
     """Store the five catalogs with declared types and check their keys."""
     wh = Warehouse.create(spark, "seeds")
-    wh.write_seeds({n: TripInputs.read(spark, folder).catalogs.typed_table(n, read_input(spark, folder, n)) for n in CATALOG_SCHEMAS})
+    _deliver_seeds(wh, folder)
     parts = []
     for name in CATALOG_SCHEMAS:
         df = wh.seed(name)
@@ -251,7 +255,7 @@ def append_new_columns(spark: SparkSession, folder: str) -> DataFrame:
     wh.ingest_month("2025-02", delivered(folder)["2025-02"], LOAD_INSTANT)
     pickup_hour = {"pickup_hour": lambda: F.hour("pickup_datetime").cast("int")}
     wh.build_staged(wh.catalogs(), extra_columns=pickup_hour)
-    return wh.staged(merge_schema=True)
+    return wh.staged()
 
 
 def _period_fingerprints(df: DataFrame) -> DataFrame:
@@ -339,16 +343,19 @@ def reload_corrected_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_by_month_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Staged after loading each month's file in turn, building after each."""
-    inputs = TripInputs.read(spark, folder)
     wh = Warehouse.create(spark, "replay")
     wh.create_landing()
-    wh.write_seeds({n: inputs.catalogs[n] for n in CATALOG_SCHEMAS})
+    _deliver_seeds(wh, folder)
+    # Split by file once, so that each month reads its own file only.
+    files = wh.path("delivered", "trip_raw")
+    overwrite_table(read_input(spark, folder, "trip_raw").select(*LANDING_COLUMNS), files, ["_source_file"])
+    rows = read_table(spark, files, LANDING_SCHEMA)
     catalogs = wh.catalogs()
     start, end = dt.date(2025, 1, 1), dt.date(2026, 7, 1)
     month = start
     while month <= end:
         name = TRIP_FILE_TEMPLATE.format(period=month.strftime("%Y-%m"))
-        wh.replace_files(inputs.landing.where(F.col("_source_file") == name))
+        wh.replace_files(rows.where(F.col("_source_file") == name))
         wh.build_staged(catalogs)
         month = dt.date(month.year + month.month // 12, month.month % 12 + 1, 1)
     return wh.staged()
@@ -359,7 +366,8 @@ def month_by_month_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Write the six dimensions; report rows and distinct keys of each."""
-    wh, _ = _warehouse(spark, folder, "dimensions")
+    wh = Warehouse.create(spark, "dimensions")
+    _deliver_seeds(wh, folder)
     keys = wh.build_dimensions(wh.catalogs())
     parts = [
         wh.table("gold", name).agg(
@@ -376,54 +384,29 @@ def quality_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All 91 declared checks over a full build, one row per check."""
     wh, inputs = _warehouse(spark, folder, "checks")
     tables = build_all(wh, inputs.catalogs.tables)
-    return quality.run_checks(tables, declared_checks())
+    return check_layers(wh, tables, report_only=True)
 
 
 def transform_and_test(spark: SparkSession, folder: str) -> DataFrame:
     """Build and check every model from the landing table; status per model."""
     wh, inputs = _warehouse(spark, folder, "transform")
-    return run_transform(wh, inputs.catalogs.tables)
+    return run_transform(wh, inputs.catalogs.tables, report_only=True)
 
 
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load the requested months, then build and check every model."""
     wh, inputs = _warehouse(spark, folder, "end-to-end")
-    return refresh(wh, inputs.catalogs.tables, ["2025-02", "2026-08"], delivered(folder), LOAD_INSTANT)
-
-
-OBJECT_SCHEMA = T.StructType(
-    [T.StructField("layer", T.StringType()), T.StructField("object", T.StringType()), T.StructField("kind", T.StringType())]
-)
-# How each model is published.
-PUBLISHED = {
-    "trip_raw": ("landing", "table"),
-    "zone_catalog": ("seeds", "table"),
-    "taxi_vendors": ("seeds", "table"),
-    "rate_codes": ("seeds", "table"),
-    "payment_types": ("seeds", "table"),
-    "holiday_calendar": ("seeds", "table"),
-    "bronze_trips": ("bronze", "view"),
-    "bronze_zones": ("bronze", "view"),
-    "staged_trips": ("silver", "incremental"),
-    "valid_trips": ("silver", "view"),
-    "rejected_trips": ("silver", "view"),
-    "silver_zones": ("silver", "table"),
-    "dim_date": ("gold", "table"),
-    "dim_time": ("gold", "table"),
-    "dim_location": ("gold", "table"),
-    "dim_vendor": ("gold", "table"),
-    "dim_rate_code": ("gold", "table"),
-    "dim_payment_type": ("gold", "table"),
-    "fct_trips": ("gold", "incremental"),
-}
+    return refresh(wh, inputs.catalogs.tables, ["2025-02", "2026-08"], delivered(folder), LOAD_INSTANT, report_only=True)
 
 
 def publish_layer_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Every object a full build published, with its layer and kind."""
     wh, inputs = _warehouse(spark, folder, "publish")
-    tables = build_all(wh, inputs.catalogs.tables)
-    rows = [(PUBLISHED[name][0], name, PUBLISHED[name][1]) for name in tables if name in PUBLISHED]
-    return spark.createDataFrame(rows, OBJECT_SCHEMA)
+    build_all(wh, inputs.catalogs.tables)
+    # Schemas of this run alone, so that it leaves those of other warehouses as they are.
+    prefix = wh.root.rpartition("/")[2].replace("-", "_") + "_"
+    publish(wh, prefix)
+    return published_objects(wh, prefix)
 
 
 # Streams ------------------------------------------------------------------

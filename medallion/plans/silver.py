@@ -20,9 +20,8 @@ from medallion.operators.dedup import (
     expand_ranked_groups,
     flag_first_group,
     rank_copies,
-    replicate_rows,
 )
-from medallion.operators.joins import conform_code, member_of, with_membership
+from medallion.operators.joins import conform_code, with_membership
 from medallion.plans.bronze import bronze_trips
 from medallion.plans.inputs import Catalogs
 from medallion.plans.trip_schema import (
@@ -81,9 +80,8 @@ def conform_trips(standardized: DataFrame, catalogs: Catalogs) -> DataFrame:
     or charge replacement, so copies of a trip share it.  Codes missing from
     their catalog become the Unknown member; zone ids are flagged as known or
     not; NULL charges become 0; a non-positive passenger count becomes NULL.
-    Catalogs measured small are looked up as literal IN-sets inside the
-    generated code; larger ones through (broadcast when bounded) left joins.
-    Either way conforming is a single map-only stage.
+    Catalogs are left joins, broadcast while their measured size is within
+    bounds, which keeps conforming a single map-only stage.
     """
     df = standardized.withColumn("trip_id", surrogate_key(standardized, TRIP_KEY_COLUMNS))
     for column, catalog, unknown in (
@@ -91,20 +89,12 @@ def conform_trips(standardized: DataFrame, catalogs: Catalogs) -> DataFrame:
         ("rate_code_id", "rate_codes", UNKNOWN_RATE_CODE),
         ("payment_type_id", "payment_types", UNKNOWN_PAYMENT_TYPE),
     ):
-        if catalog in catalogs.inline_keys:
-            known = member_of(F.col(column), catalogs.inline_keys[catalog])
-            df = df.withColumn(column, F.when(known, F.col(column)).otherwise(F.lit(unknown)).cast("int"))
-        else:
-            df = conform_code(df, column, catalogs.keys(catalog), unknown, catalogs.unique_keys(catalog))
+        df = conform_code(df, column, catalogs.keys(catalog), unknown, catalogs.unique_keys(catalog))
     for column, flag in (
         ("pickup_location_id", "is_known_pickup_location"),
         ("dropoff_location_id", "is_known_dropoff_location"),
     ):
-        if "zone_catalog" in catalogs.inline_keys:
-            df = df.withColumn(flag, member_of(F.col(column), catalogs.inline_keys["zone_catalog"]))
-        else:
-            zones = catalogs.keys("zone_catalog")
-            df = with_membership(df, F.col(column), zones, flag, catalogs.unique_keys("zone_catalog"))
+        df = with_membership(df, F.col(column), catalogs.keys("zone_catalog"), flag, catalogs.unique_keys("zone_catalog"))
     df = (
         df.withColumn("passenger_count", null_unless_positive(F.col("passenger_count")))
         .withColumn("is_store_and_forward", flag_to_boolean(F.col("store_and_fwd_flag")))
@@ -190,12 +180,6 @@ def group_outcomes(ranked: DataFrame) -> DataFrame:
     return ranked.select(*CONFORMED_COLUMNS, F.inline(outcomes)).where(F.col("_n") > 0)
 
 
-def expand_groups(ranked: DataFrame) -> DataFrame:
-    """Staged rows regenerated from already ranked groups."""
-    rows = replicate_rows(group_outcomes(ranked), count_col="_n")
-    return rows.select(*CONFORMED_COLUMNS, F.col("_reason").alias("rejection_reason"))
-
-
 def classify_groups(groups: DataFrame, within_period: bool = False) -> DataFrame:
     """Staged rows from unranked copy groups: rank, then expand.
 

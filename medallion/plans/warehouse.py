@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from medallion.functions.temporal import VALID_PERIOD, period_from_path
 from medallion.operators.incremental import collect_periods, incremental_slice, stale_periods
@@ -178,10 +179,30 @@ class Warehouse:
     def staged_path(self) -> str:
         return self.path("silver", "staged_trips")
 
-    def staged(self, merge_schema: bool = False) -> DataFrame:
-        df = read_table(self.spark, self.staged_path, merge_schema=merge_schema)
-        extra = [c for c in df.columns if c not in STAGED_COLUMNS]
-        return df.select(*STAGED_COLUMNS, *extra)
+    def staged(self) -> DataFrame:
+        return self._incremental("staged_trips", self.staged_path, STAGED_COLUMNS)
+
+    def _incremental(self, name: str, path: str, columns: Sequence[str]) -> DataFrame:
+        """An incremental table with all columns it ever gained; parts written before read NULL there."""
+        kept = self.path("schemas", name)
+        schema = self.spark.read.parquet(kept).schema if table_exists(self.spark, kept) else None
+        df = read_table(self.spark, path, schema)
+        return df.select(*columns, *(c for c in df.columns if c not in columns))
+
+    def _with_columns(self, name: str, df: DataFrame, extra: Mapping[str, Callable[[], Column]] | None) -> DataFrame:
+        """Add the extra columns, and keep the table's schema (as an empty table) for later reads."""
+        if not extra:
+            return df
+        df = df.withColumns({column: make() for column, make in extra.items()})
+        kept = self.path("schemas", name)
+        if table_exists(self.spark, kept):
+            earlier = self.spark.read.parquet(kept).schema
+            gained = [field for field in df.schema if field.name not in earlier.names]
+            schema = T.StructType([*earlier, *gained])
+        else:
+            schema = df.schema
+        overwrite_table(self.spark.createDataFrame([], schema), kept)
+        return df
 
     def valid(self) -> DataFrame:
         return silver.valid_trips(self.staged())
@@ -226,13 +247,10 @@ class Warehouse:
         clear_partitions(self.spark, path, "_source_period", gone)
         return gone
 
-    @staticmethod
-    def _classify(source, catalogs, within_period, extra_columns) -> DataFrame:
+    def _classify(self, source, catalogs, within_period, extra_columns) -> DataFrame:
         conformed = silver.conform_trips(silver.standardize_trips(source), catalogs)
         staged = silver.classify_rejections(conformed, within_period=within_period)
-        for name, make in (extra_columns or {}).items():
-            staged = staged.withColumn(name, make())
-        return staged
+        return self._with_columns("staged_trips", staged, extra_columns)
 
     # Gold -----------------------------------------------------------------
 
@@ -241,19 +259,26 @@ class Warehouse:
         return self.path("gold", "fct_trips")
 
     def fact(self) -> DataFrame:
-        return read_table(self.spark, self.fact_path).select(*FACT_COLUMNS)
+        return self._incremental("fct_trips", self.fact_path, FACT_COLUMNS)
 
-    def build_fact(self, full_refresh: bool = False) -> list[str | None]:
-        """Build the fact from valid staged rows; returns the periods replaced."""
+    def build_fact(
+        self, full_refresh: bool = False, extra_columns: Mapping[str, Callable[[], Column]] | None = None
+    ) -> list[str | None]:
+        """Build the fact from valid staged rows; returns the periods replaced.
+
+        ``extra_columns`` are computed from the fact's own columns.
+        """
         valid = self.valid()
         if full_refresh or not table_exists(self.spark, self.fact_path):
-            overwrite_table(gold.fct_trips(valid), self.fact_path, ["_source_period"])
+            batch = self._with_columns("fct_trips", gold.fct_trips(valid), extra_columns)
+            overwrite_table(batch, self.fact_path, ["_source_period"])
             return collect_periods(self.fact().select("_source_period"))
         gone = self._clear_withdrawn(valid, self.fact(), self.fact_path)
         periods = [p for p in collect_periods(stale_periods(valid, self.fact())) if p is not None]
         if not periods:
             return gone
-        replace_partitions(gold.fct_trips(incremental_slice(valid, periods)), self.fact_path, ["_source_period"])
+        batch = self._with_columns("fct_trips", gold.fct_trips(incremental_slice(valid, periods)), extra_columns)
+        replace_partitions(batch, self.fact_path, ["_source_period"])
         return gone + periods
 
     def build_dimensions(self, catalogs: Catalogs) -> dict[str, str]:

@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from medallion.plans import model_jobs, scenario_jobs
+from medallion.plans import model_jobs, scenario_jobs, silver
+from medallion.streaming.classifier import StreamingClassifier
+from medallion.streaming.landing import track_high_water
 
 
 def rows(df):
@@ -21,3 +23,22 @@ def test_stream_high_water_equals_batch(spark, small_tables):
     bronze = model_jobs.build_bronze_trips(spark, small_tables)
     want = rows(bronze.groupBy("_source_period").agg({"*": "count", "_loaded_at": "max"}))
     assert got == want
+
+
+def test_streams_follow_a_reload_after_a_stop(spark, small_tables):
+    warehouse, inputs = scenario_jobs._warehouse(spark, small_tables, "test-reload")
+    catalogs = warehouse.catalogs()
+    classifier = StreamingClassifier(spark, warehouse.path("stream", "classify"), catalogs)
+
+    def run():
+        classifier.run(warehouse.landing_path, warehouse.path("stream", "state"), files_per_trigger=10)
+        return track_high_water(spark, warehouse.landing_path, warehouse.path("stream", "marks"), warehouse.path("stream", "marks_state"), 10)
+
+    run()
+    warehouse.ingest_month("2025-02", scenario_jobs.delivered(small_tables)["2025-02"], scenario_jobs.LOAD_INSTANT)
+    marks = run()
+    staged = silver.classify_rejections(silver.conformed_from_landing(warehouse.landing(), catalogs))
+    assert rows(classifier.staged()) == rows(staged)
+    rejected = staged.where("rejection_reason is not null").groupBy("_source_period", "rejection_reason").count()
+    assert rows(classifier.rejection_counts()) == rows(rejected)
+    assert rows(marks) == rows(warehouse.bronze_trips().groupBy("_source_period").agg({"*": "count", "_loaded_at": "max"}))
