@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -29,6 +28,9 @@ LOT = 4_000
 
 TABLES = 2
 
+#: Cells that a query visits in each table, at most; wider cells make up for more.
+PROBES = 1_000
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -46,18 +48,24 @@ class Cells:
     def visits(self, places: np.ndarray) -> np.ndarray:
         """Cells around each place, those likeliest to hold near vectors first (table, vector, probe, direction)."""
         cell = np.floor(places)
-        moves = np.array(list(product((-1, 0, 1), repeat=places.shape[2])), dtype=float).reshape(3 ** places.shape[2], places.shape[2])
         inside = places - cell
         # Squared distances to the borders crossed add up; the least sum is the best chance.
-        cost = np.where(moves == 1, 1 - inside[..., None, :], np.where(moves == -1, inside[..., None, :], 0.0))
-        order = np.argsort((cost**2).sum(axis=-1), axis=-1, kind="stable")[..., : self.probes]
-        return cell[..., None, :] + moves[order]
+        # The best moves along some directions begin with the best ones along fewer.
+        cost, moves = np.zeros((*places.shape[:2], 1)), np.zeros((*places.shape[:2], 1, 0), np.int8)
+        for i in range(places.shape[2]):
+            steps = np.stack([inside[..., i] ** 2, np.zeros(places.shape[:2]), (1 - inside[..., i]) ** 2], axis=-1)
+            sums = (cost[..., None] + steps[..., None, :]).reshape(*places.shape[:2], -1)
+            order = np.argsort(sums, axis=-1, kind="stable")[..., : self.probes]
+            cost = np.take_along_axis(sums, order, axis=-1)
+            before = np.take_along_axis(moves, order[..., None] // 3, axis=-2)
+            moves = np.concatenate([before, (order[..., None] % 3 - 1).astype(np.int8)], axis=-1)
+        return cell[..., None, :] + moves
 
 
 def fit_cells(sample: np.ndarray, total: int, neighbours: int, recall: float, seed: int = 7) -> Cells:
     """Choose the cells that find the share ``recall`` of a sample's neighbours with the fewest comparisons."""
     random = np.random.default_rng(seed)
-    count = min(max(int(np.ceil(np.log(max(total, 1) / LOT) / np.log(3))), 0), 8)
+    count = max(int(np.ceil(np.log(max(total, 1) / LOT) / np.log(3))), 0)
     size = sample.shape[1] if len(sample) else 1
     directions, offsets = random.standard_normal((TABLES, count, size)), random.random((TABLES, count))
     if not count:
@@ -66,20 +74,30 @@ def fit_cells(sample: np.ndarray, total: int, neighbours: int, recall: float, se
     gaps = ((queries**2).sum(1)[:, None] + (sample**2).sum(1) - 2 * queries @ sample.T)
     near = np.argsort(gaps, axis=1)[:, 1 : neighbours + 1]
     spread = float(np.einsum("tkd,nd->tnk", directions, sample).std()) or 1.0
+    factors = random.integers(1, 2**62, count) * 2 + 1
+    most = min(3**count, PROBES)
+
+    def numbers(cells: np.ndarray) -> np.ndarray:
+        return (cells.astype(np.int64) * factors).sum(axis=-1)
+
     best = None
-    for width in (1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 9.0):
-        cells = Cells(directions, offsets, width * spread, 3**count)
-        places = cells.places(sample)
-        visits = cells.visits(cells.places(queries))
-        hits = (visits[:, :, :, None, :] == np.floor(places)[:, near][:, :, None]).all(axis=-1)
-        rank = np.where(hits.any(axis=2), hits.argmax(axis=2), 3**count).min(axis=0)
+    for width in (1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 9.0, 14.0, 20.0):
+        cells = Cells(directions, offsets, width * spread, most)
+        places = numbers(np.floor(cells.places(sample)))
+        visits = numbers(cells.visits(cells.places(queries)))
+        hits = visits[..., None] == places[:, near][:, :, None]
+        rank = np.where(hits.any(axis=2), hits.argmax(axis=2), most).min(axis=0)
         probes = int(np.quantile(rank, recall, method="higher")) + 1
-        if probes > 3**count:
+        if probes > most:
             continue
-        looked = (visits[:, :, :probes, None, :] == np.floor(places)[:, None, None, ::10]).all(axis=-1).sum()
+        looked = 0
+        for own, visited in zip(places, visits[:, :, :probes], strict=True):
+            kinds, sizes = np.unique(own, return_counts=True)
+            at = np.minimum(np.searchsorted(kinds, visited), len(kinds) - 1)
+            looked += int(sizes[at][kinds[at] == visited].sum())
         if best is None or looked < best[0]:
             best = looked, Cells(directions, offsets, width * spread, probes)
-    return best[1] if best else Cells(directions, offsets, 1e3 * spread, 3**count)
+    return best[1] if best else Cells(directions, offsets, 1e3 * spread, most)
 
 
 def _usable(vector: str) -> Column:

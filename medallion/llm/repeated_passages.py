@@ -7,6 +7,10 @@ and are settled by counting.  The others, where copies begin or end, are lined u
 by their anchors, and their sorted suffixes are built column by column as for a
 collection of documents: each round puts one symbol before every text, which moves
 the order and the common prefixes on (the Burrows-Wheeler transform's step).
+
+A phrase too short to be cut can stand in very many texts.  The surroundings of its
+anchor are split into groups that share more than the anchor, until each group is
+small enough to be sorted by one task.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from medallion.llm.word_hashes import mix
 LENGTH, ANCHOR = 400, 160
 REACH = LENGTH - ANCHOR
 
-#: Surroundings that are sorted at a time, at least; those of one anchor stay together.
+#: Surroundings that are sorted at a time, at least; groups with more of them are split.
 BLOCK = 8_000
 
 BASE = 0x9E3779B97F4A7C15
@@ -99,6 +103,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated stretches among surroundings that come sorted by anchor."""
 
     def settle(block: list[tuple]) -> pa.RecordBatch:
+        # Surroundings that are in several groups must not be compared with themselves.
+        block = list({one[1:3]: one for one in block}.values())
         rows = np.zeros((len(block), REACH + LENGTH), np.uint16)
         for row, (_, _, place, first, data) in zip(rows, block, strict=True):
             at = REACH - (place - first)
@@ -123,6 +129,46 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle(block)
 
 
+def split_groups(pieces: DataFrame, steps: Steps, most: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the surroundings of crowded anchors into groups of at most ``most``.
+
+    A stretch begins between ``low`` and ``high`` bytes before its anchor.  That range
+    is halved: all stretches that begin in one half have a longer middle part in
+    common, so surroundings that share such a stretch meet again under that part.
+    Surroundings that are equal throughout a half are repeated there, and one of them
+    stands for all from then on.  After eight halvings nothing else is left.
+
+    Returns the pieces with a new ``anchor`` for each group, and the content, start
+    and end of what is known to be repeated.
+    """
+    left = pieces.withColumns({"low": F.lit(0), "high": F.lit(REACH)})
+    groups, spans = pieces.limit(0), pieces.select("content", F.col("place").alias("start"), F.col("place").alias("end")).limit(0)
+    middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+    halves = F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))
+    at, size = (F.col("place") - F.col("first")).cast("int"), F.octet_length("data")
+    begin, stop = F.greatest(at - F.col("high"), F.lit(0)), F.least(at - F.col("low") + LENGTH, size)
+    shared = F.substring("data", at - F.col("low") + 1, LENGTH + F.col("low") - F.col("high"))
+    while not left.isEmpty():
+        halved = left.withColumn("half", F.explode(halves)).select(*pieces.columns, "half.low", "half.high")
+        # Without the whole middle part, no stretch of the text begins in this half.
+        halved = halved.where((at >= F.col("low")) & (size - at >= LENGTH - F.col("high")))
+        halved = steps.save(halved.select(
+            F.xxhash64("anchor", "low", "high", shared).alias("anchor"), *pieces.columns[1:], "low", "high",
+            F.xxhash64(at - begin, stop - at, F.substring("data", begin + 1, stop - begin)).alias("around"),
+            (F.col("first") + begin).alias("start"), (F.col("first") + stop).alias("end"),
+        ))
+        different = steps.save(halved.groupBy("anchor", "around").agg(
+            F.count("*").alias("n"), F.min(F.struct(*pieces.columns[1:], "low", "high")).alias("one")
+        ))
+        equal = different.where("n > 1").select("anchor", "around")
+        spans = spans.union(halved.join(equal, ["anchor", "around"]).select("content", "start", "end"))
+        kinds = different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        rest = different.join(kinds, "anchor").select("anchor", "one.*", "kinds")
+        groups = groups.union(rest.where(F.col("kinds") <= most).select(pieces.columns))
+        left = steps.save(rest.where(F.col("kinds") > most).drop("kinds"))
+    return groups, spans
+
+
 def repeated_spans(docs: DataFrame, steps: Steps) -> DataFrame:
     """content (a digest of the text) and spans (start and end in bytes) of all that is repeated."""
 
@@ -147,7 +193,7 @@ def repeated_spans(docs: DataFrame, steps: Steps) -> DataFrame:
     )
     whole = found.join(different.where("n > 1"), ["anchor", "around"]).select("content", "place").distinct()
     # Of the others, those whose anchor has several surroundings are compared by their bytes.
-    several = different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    several = steps.save(different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"))
     compared = different.join(several, "anchor", "left_semi").select("anchor", "first.content", "first.place")
     wanted = compared.groupBy("content").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
 
@@ -164,9 +210,15 @@ def repeated_spans(docs: DataFrame, steps: Steps) -> DataFrame:
     pieces = map_texts(digests.join(wanted, "content"), {"pieces": kind}, cut_out, keep=("content",), given=("wanted",))
     pieces = pieces.select("content", F.inline("pieces")).select("anchor", "content", "place", "first", "data")
     # A text that has copies gives its pieces once for each.
-    ordered = pieces.distinct().repartition("anchor").sortWithinPartitions("anchor")
-    partly = ordered.mapInArrow(_compare, "content binary, start long, end long")
+    pieces = pieces.distinct()
     sized = whole.select("content", F.greatest(F.col("place") - REACH, F.lit(0)).alias("start"), (F.col("place") + LENGTH).alias("end"))
+    crowded = several.where(F.col("kinds") > BLOCK).select("anchor")
+    if not crowded.isEmpty():
+        pieces = steps.save(pieces)
+        groups, spans = split_groups(pieces.join(crowded, "anchor", "left_semi"), steps, BLOCK)
+        pieces, sized = pieces.join(crowded, "anchor", "left_anti").union(groups), sized.union(spans)
+    ordered = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    partly = ordered.mapInArrow(_compare, "content binary, start long, end long")
     return sized.union(partly).groupBy("content").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 

@@ -72,8 +72,7 @@ def test_sequences_hold_every_token_without_gaps(docs):
     assert len(places) <= 1.05 * sum(ids.values()) / 64 + 1
 
 
-def test_repeated_bytes_equal_brute_force(docs):
-    found = repeated_passages.remove_repeated_passages(docs).collect()
+def check_repeats(found):
     starts = Counter(data[i : i + 400] for row in found for data in [(row["text"] or "").encode()] for i in range(len(data) - 399))
     for row in found:
         data = (row["text"] or "").encode()
@@ -82,6 +81,25 @@ def test_repeated_bytes_equal_brute_force(docs):
         assert row["n_removed"] == len(gone)
 
 
+def test_repeated_bytes_equal_brute_force(docs):
+    check_repeats(repeated_passages.remove_repeated_passages(docs).collect())
+
+
+def test_crowded_phrases_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK", 3)
+    passage, texts = "".join(rng.choices("abcdef ", k=900)), []
+    for i in range(150):
+        # Parts of one passage, from too short to be cut to long ones, between other text.
+        start = rng.choice([0, 0, 100, 250])
+        part = passage[start : start + rng.choice([170, 250, 330, 390, 399, 400, 401, 450, 600])]
+        before, after = ("".join(rng.choices("abcdef ", k=rng.choice([0, 3, 200, 500]))) for _ in range(2))
+        texts.append(before + part + after)
+    docs = spark.createDataFrame([*enumerate(texts), (150, texts[3])], "doc_id long, text string").repartition(3)
+    found = repeated_passages.remove_repeated_passages(docs).collect()
+    assert len(found) == 151 and any(row["n_removed"] for row in found)
+    check_repeats(found)
+
+
 def test_near_duplicates_are_found_and_others_stay(spark):
     words = PROSE[5].split()
     near = " ".join([*words[:20], "changed", *words[21:]])
