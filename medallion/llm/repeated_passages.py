@@ -184,7 +184,8 @@ def repeated_spans(docs: DataFrame, steps: Steps) -> DataFrame:
 
     found = map_texts(docs, {"content": "binary", "found": "array<struct<place:bigint,anchor:bigint,around:bigint>>"}, find_anchors, keep=())
     found = found.select("content", F.inline("found"))
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first: Spark splits a crowded anchor in a join of tables, but not over an aggregate.
+    repeated = steps.save(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     found = steps.save(found.join(repeated, "anchor", "left_semi"))
 
     # Surroundings that occur twice are repeated as a whole.
