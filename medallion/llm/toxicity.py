@@ -41,6 +41,13 @@ def sentence_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, np.searchsorted(ends, starts).astype(np.int32), ends
 
 
+def distinct_words(words: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word of each sentence once: its feature, its sentence (from 0, without gaps), and the sentences' old numbers."""
+    sentences, inverse = np.unique(groups, return_inverse=True)
+    cells = np.unique(inverse.astype(np.int64) * FEATURES + words)
+    return (cells % FEATURES).astype(np.int32), (cells // FEATURES).astype(np.int32), sentences
+
+
 @dataclass(frozen=True)
 class SentenceModel:
     """Log-odds of a sentence: a base, and what each word adds once."""
@@ -50,8 +57,8 @@ class SentenceModel:
 
     def sentences(self, words: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each sentence that has words, and its number."""
-        sentences, inverse = np.unique(groups, return_inverse=True)
-        odds = self.base + np.bincount(inverse, self.weights[words], len(sentences))
+        words, rows, sentences = distinct_words(words, groups)
+        odds = self.base + np.bincount(rows, self.weights[words], len(sentences))
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30))), sentences
 
     def score(self, text: str) -> tuple[float, int, int]:
@@ -69,26 +76,30 @@ class SentenceModel:
 
 
 def train(words: list[np.ndarray], groups: list[np.ndarray], labels: np.ndarray, steps: int = 150) -> SentenceModel:
-    """Fit the sentence model to document labels by gradient steps on the noisy-or likelihood."""
+    """Fit the sentence model to document labels by gradient steps on the noisy-or likelihood.
+
+    ``words`` and ``groups`` hold the distinct words of each document's sentences.
+    """
     if not len(labels) or labels.min() == labels.max():
         share = float(labels.mean()) if len(labels) else 0.0
         return SentenceModel(np.zeros(FEATURES), 30.0 if share == 1 else -30.0)
-    known = np.bincount(np.concatenate([np.unique(x) for x in words]), minlength=FEATURES) >= LEAST_DOCUMENTS
-    columns, codes = np.unique(np.flatnonzero(known), return_inverse=False), np.full(FEATURES, -1)
+    documents = np.zeros(FEATURES, np.int32)
+    for own in words:
+        documents[np.unique(own)] += 1
+    columns, codes = np.flatnonzero(documents >= LEAST_DOCUMENTS), np.full(FEATURES, -1, np.int32)
     codes[columns] = np.arange(len(columns))
-    document = np.repeat(np.arange(len(words)), [len(x) for x in words])
-    sentence = document.astype(np.int64) << 32 | np.concatenate(groups)
-    sentences, row = np.unique(sentence, return_inverse=True)
-    owner = (sentences >> 32).astype(np.int64)
+    numbers = np.array([own.max() + 1 if len(own) else 0 for own in groups])
+    owner = np.repeat(np.arange(len(words)), numbers)
+    firsts = (np.cumsum(numbers) - numbers).astype(np.int32)
     column = codes[np.concatenate(words)]
-    cells = np.unique(row[column >= 0].astype(np.int64) * len(columns) + column[column >= 0])
-    row, column = cells // max(len(columns), 1), cells % max(len(columns), 1)
+    row = np.concatenate([own + first for own, first in zip(groups, firsts, strict=True)])[column >= 0]
+    column = column[column >= 0]
 
     weights, base = np.zeros(len(columns)), -4.0
     mean, spread = np.zeros(len(columns) + 1), np.zeros(len(columns) + 1)
     toxic = labels.astype(bool)
     for step in range(1, steps + 1):
-        odds = base + np.bincount(row, weights[column], len(sentences))
+        odds = base + np.bincount(row, weights[column], len(owner))
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         clean = np.exp(np.bincount(owner, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(labels)))
         pull = np.where(toxic, -clean / np.maximum(1 - clean, 1e-9), 1.0)
@@ -117,7 +128,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SentenceMod
 
     def setup():
         def work(texts: list[str]) -> dict:
-            words, groups, _ = zip(*map(sentence_words, texts), strict=True)
+            words, groups, _ = zip(*(distinct_words(*sentence_words(text)[:2]) for text in texts), strict=True)
             return {"words": [x.tobytes() for x in words], "groups": [x.tobytes() for x in groups]}
 
         return work
