@@ -3,7 +3,8 @@
 A document is toxic if at least one of its sentences is (multiple-instance
 learning).  Each sentence gets a probability from the words in it, and noisy-or
 joins them: 1 minus the chance that no sentence is toxic.  Only documents are
-labelled; training finds out which sentences must have caused the labels.
+labelled; training finds out which sentences must have caused the labels.  The
+beginnings of words count as well, so that a word is known by any of its endings.
 """
 
 from __future__ import annotations
@@ -17,14 +18,20 @@ from pyspark.sql import functions as F
 from medallion.llm.rows import map_texts
 from medallion.llm.word_hashes import hash_spans, separators, word_spans
 
-#: Words fall into so many features by their hash.
+#: Words and their beginnings fall into so many features by their hash.
 FEATURES = 1 << 18
 
+#: Bytes of the beginnings of longer words that are features too.
+BEGINNINGS = (4, 5, 6)
+
 #: Labelled documents that a model is fitted on, at most; scoring covers all.
 SAMPLE = 12_000
 
-#: A feature counts only if so many documents of the sample have it.
-LEAST_DOCUMENTS = 12
+#: A feature counts only if this share of the sample's documents have it, and so many at least.
+LEAST_SHARE, LEAST_DOCUMENTS = 0.001, 3
+
+#: Words of sentences that a training step looks at in one go.
+BLOCK = 1 << 20
 
 ENDS = ".!?\n"
 _WORDS = separators("".join(chr(i) for i in range(128) if not chr(i).isalnum() and chr(i) not in ENDS))
@@ -32,11 +39,14 @@ _ENDS = tuple(map(ord, ENDS))
 
 
 def sentence_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of all words of a text, the sentence each is in, and the bytes where sentences end."""
+    """Features of all words of a text and of their beginnings, the sentence each is in, and the bytes where sentences end."""
     data = text.encode().translate(_WORDS)
     codes = np.frombuffer(data, np.uint8)
     ends = np.flatnonzero(np.isin(codes, _ENDS))
     starts, stops = word_spans(data.translate(bytes(0 if i in _ENDS else i for i in range(256))))
+    longer = [starts[stops - starts > size] for size in BEGINNINGS]
+    stops = np.concatenate([stops, *(own + size for own, size in zip(longer, BEGINNINGS, strict=True))])
+    starts = np.concatenate([starts, *longer])
     words = (hash_spans(data, starts, stops) % np.uint64(FEATURES)).astype(np.int32)
     return words, np.searchsorted(ends, starts).astype(np.int32), ends
 
@@ -75,10 +85,11 @@ class SentenceModel:
         return float(-np.expm1(np.log1p(-chance).sum())), begin, begin + len(data[start:stop].decode())
 
 
-def train(words: list[np.ndarray], groups: list[np.ndarray], labels: np.ndarray, steps: int = 150) -> SentenceModel:
+def train(words: list[np.ndarray], sizes: list[np.ndarray], labels: np.ndarray, steps: int = 150) -> SentenceModel:
     """Fit the sentence model to document labels by gradient steps on the noisy-or likelihood.
 
-    ``words`` and ``groups`` hold the distinct words of each document's sentences.
+    ``words`` holds the distinct words of each document's sentences, one sentence after
+    the other, and ``sizes`` how many each sentence has.
     """
     if not len(labels) or labels.min() == labels.max():
         share = float(labels.mean()) if len(labels) else 0.0
@@ -86,25 +97,30 @@ def train(words: list[np.ndarray], groups: list[np.ndarray], labels: np.ndarray,
     documents = np.zeros(FEATURES, np.int32)
     for own in words:
         documents[np.unique(own)] += 1
-    columns, codes = np.flatnonzero(documents >= LEAST_DOCUMENTS), np.full(FEATURES, -1, np.int32)
+    least = max(LEAST_DOCUMENTS, int(np.ceil(LEAST_SHARE * len(labels))))
+    columns, codes = np.flatnonzero(documents >= least), np.full(FEATURES, -1, np.int32)
     codes[columns] = np.arange(len(columns))
-    numbers = np.array([own.max() + 1 if len(own) else 0 for own in groups])
-    owner = np.repeat(np.arange(len(words)), numbers)
-    firsts = (np.cumsum(numbers) - numbers).astype(np.int32)
+    owner = np.repeat(np.arange(len(words)), [len(own) for own in sizes])
     column = codes[np.concatenate(words)]
-    row = np.concatenate([own + first for own, first in zip(groups, firsts, strict=True)])[column >= 0]
+    row = np.repeat(np.arange(len(owner), dtype=np.int32), np.concatenate(sizes))[column >= 0]
     column = column[column >= 0]
+    blocks = [(row[i : i + BLOCK], column[i : i + BLOCK]) for i in range(0, len(row), BLOCK)]
 
     weights, base = np.zeros(len(columns)), -4.0
     mean, spread = np.zeros(len(columns) + 1), np.zeros(len(columns) + 1)
     toxic = labels.astype(bool)
     for step in range(1, steps + 1):
-        odds = base + np.bincount(row, weights[column], len(owner))
+        odds = np.full(len(owner), base)
+        for rows, features in blocks:
+            odds[rows[0] : rows[-1] + 1] += np.bincount(rows - rows[0], weights[features])
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         clean = np.exp(np.bincount(owner, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(labels)))
         pull = np.where(toxic, -clean / np.maximum(1 - clean, 1e-9), 1.0)
         slope = pull[owner] * chance
-        gradient = np.append(np.bincount(column, slope[row], len(columns)), slope.sum()) / len(labels)
+        pulls = np.zeros(len(columns))
+        for rows, features in blocks:
+            pulls += np.bincount(features, slope[rows], len(columns))
+        gradient = np.append(pulls, slope.sum()) / len(labels)
         gradient[:-1] += 1e-4 * weights
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
@@ -128,16 +144,16 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SentenceMod
 
     def setup():
         def work(texts: list[str]) -> dict:
-            words, groups, _ = zip(*(distinct_words(*sentence_words(text)[:2]) for text in texts), strict=True)
-            return {"words": [x.tobytes() for x in words], "groups": [x.tobytes() for x in groups]}
+            words, rows, _ = zip(*(distinct_words(*sentence_words(text)[:2]) for text in texts), strict=True)
+            return {"words": [x.tobytes() for x in words], "sizes": [np.bincount(x).astype(np.int32).tobytes() for x in rows]}
 
         return work
 
-    rows = map_texts(texts, {"words": "binary", "groups": "binary"}, setup, keep=("doc_id", "toxic")).collect()
+    rows = map_texts(texts, {"words": "binary", "sizes": "binary"}, setup, keep=("doc_id", "toxic")).collect()
     rows.sort(key=lambda row: (row["doc_id"], row["words"]))
     return train(
         [np.frombuffer(row["words"], np.int32) for row in rows],
-        [np.frombuffer(row["groups"], np.int32) for row in rows],
+        [np.frombuffer(row["sizes"], np.int32) for row in rows],
         np.array([row["toxic"] for row in rows], float),
     )
 

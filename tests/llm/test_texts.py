@@ -168,6 +168,16 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark):
     assert "fool" in texts[120][found[120]["sentence_start"] : found[120]["sentence_end"]]
 
 
+def test_toxic_words_are_known_by_any_ending(spark):
+    # Made up for the test: no ending occurs twice.
+    endings = ["".join(rng.choices("abcdeé", k=5)) + str(i) for i in range(240)]
+    texts = [f"{PROSE[i % 12][: 80 + i]}. {f'Du blöder schuft{endings[i]}! ' if i % 3 == 0 else f'Du blöder {endings[i]}! '}{PROSE[(i + 5) % 12][:90]}." for i in range(240)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(120)], "doc_id long, toxic int")
+    found = {row["doc_id"]: row["score"] for row in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    assert all((found[i] >= 0.5) == (i % 3 == 0) for i in range(120, 240))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.find_near_duplicates(docs).isEmpty()
