@@ -4,7 +4,8 @@ Email addresses, IP addresses, card numbers and phone numbers are found by their
 form.  A word beside them can disclose as much: if a word hardly occurs but near one
 entity, it tells a reader who is meant.  The pointwise mutual information of word
 and entity, estimated over the corpus, against the information of the entity itself
-says how much of it a word discloses; words above a threshold are removed as well.
+says how much of it a word discloses; words above a threshold are removed as well,
+wherever they stand.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medallion.llm.graph import Steps
@@ -80,23 +81,30 @@ def _neighbours(text: str, entities: list[tuple[int, str, int, str]]) -> list[di
         right = [(m.start() + end, m[0]) for m in _WORD.finditer(text[end : end + 200])][:NEAR]
         words = [(at, word) for at, word in left + right if not any(a < at + len(word) and at < b for a, _, b, _ in entities)]
         around = int.from_bytes(hashlib.blake2b(" ".join(word for _, word in words).encode(), digest_size=8).digest(), "big", signed=True)
-        found += [{"entity": f"{kind} {value}", "around": around, "word": word, "start": at, "end": at + len(word)} for at, word in words]
+        found += [{"entity": f"{kind} {value}", "around": around, "word": word} for _, word in words]
     return found
 
 
+def _occurrences(text: str, words: list[str]) -> list[dict]:
+    """Where a text has any of the words outside its entities."""
+    wanted, entities = set(words), find_entities(text)
+    found = [match.span() for match in _WORD.finditer(text) if match[0].lower() in wanted]
+    return [{"kind": "word", "start": a, "end": b} for a, b in found if not any(start < b and a < end for start, _, end, _ in entities)]
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """doc_id and spans (kind, start, end in characters; by start, then kind) of each whole text.
 
     Kinds are email, ip, card, phone, and word for words that disclose one of them.
     A row for each input row; a null or empty text has no spans.
     """
-    spans, extra = _spans(docs, ["doc_id"])
+    spans, extra = _spans(docs)
     return _combined(spans, extra)
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
     """Replace all personal data in the texts by its kind, such as ``<email>``; other columns stay."""
-    _, extra = _spans(docs, ["doc_id"])
+    _, extra = _spans(docs)
 
     def setup():
         def clean(text: str, more: list[dict] | None) -> str:
@@ -111,37 +119,33 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
 
         return lambda texts, more: {"_cleaned": map(clean, texts, more)}
 
-    digests = map_texts(docs, {"_content": "binary"}, _digests, keep=docs.columns)
-    joined = digests.join(extra.toDF("_key", "_extra"), F.col("_content") == F.col("_key"), "left")
+    joined = docs.withColumn("_content", _content()).join(extra.toDF("_key", "_extra"), F.col("_content") == F.col("_key"), "left")
     cleaned = map_texts(joined, {"_cleaned": "string"}, setup, keep=docs.columns, given=("_extra",))
     return cleaned.withColumn("text", F.col("_cleaned")).drop("_cleaned")
 
 
-def _digest(text: str) -> bytes:
-    return hashlib.blake2b(text.encode(), digest_size=16).digest()
-
-
-def _digests():
-    return lambda texts: {"_content": map(_digest, texts)}
+def _content() -> Column:
+    """A digest of the text, equal for copies."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
-def _spans(docs: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Spans found by form (with a digest of the text), and the disclosing words for each digest."""
+def _spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans found by form (with a digest of the text), and those of disclosing words for each digest."""
     steps = Steps(docs.sparkSession, "personal-data")
 
     def setup():
         def work(texts: list[str]) -> dict:
             entities = [find_entities(text) for text in texts]
             return {
-                "content": map(_digest, texts),
                 "spans": [[{"kind": kind, "start": start, "end": end} for start, kind, end, _ in own] for own in entities],
                 "near": map(_neighbours, texts, entities),
             }
 
         return work
 
-    near = "array<struct<entity:string,around:bigint,word:string,start:bigint,end:bigint>>"
-    found = steps.save(map_texts(docs, {"content": "binary", "spans": _SPANS, "near": near}, setup, keep))
+    near = "array<struct<entity:string,around:bigint,word:string>>"
+    texts = docs.select("doc_id", "text", _content().alias("content"))
+    found = steps.save(map_texts(texts, {"spans": _SPANS, "near": near}, setup, ("doc_id", "content")))
     pairs = found.select("content", F.inline("near")).withColumn("word", F.lower("word"))
     together = pairs.groupBy("entity", "word").agg(F.countDistinct("around").alias("both")).where(F.col("both") >= SUPPORT)
     together = steps.save(together)
@@ -155,11 +159,16 @@ def _spans(docs: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
     mutual = F.log(F.col("both") * total / (F.col("with_entity") * F.greatest("with_word", "both")))
     telling = steps.save(
         together.join(entities, "entity").join(holders, "word")
-        .where((information > 0) & (mutual >= DISCLOSED * information)).select("entity", "word")
-    )
-    extra = pairs.join(telling, ["entity", "word"]).groupBy("content").agg(
-        F.collect_set(F.struct(F.lit("word").alias("kind"), "start", "end")).alias("extra")
+        .where((information > 0) & (mutual >= DISCLOSED * information)).select("word").distinct()
     )
+    # They tell as much elsewhere, so all texts are searched for them.
+    holding = texts.select("content", words).join(telling, "word", "left_semi").groupBy("content").agg(F.collect_set("word").alias("words"))
+
+    def search():
+        return lambda texts, words: {"extra": map(_occurrences, texts, words)}
+
+    marked = texts.join(steps.save(holding), "content")
+    extra = map_texts(marked, {"extra": _SPANS}, search, ("content",), given=("words",)).dropDuplicates(["content"])
     return found.drop("near"), steps.save(extra)
 
 

@@ -140,6 +140,19 @@ def test_words_that_stand_only_beside_one_person_are_disclosing(spark):
     assert not any(found[i] for i in range(6, len(texts)))
 
 
+def test_disclosing_words_are_marked_wherever_they_stand(spark):
+    # Made up for the test.
+    texts = [f"{PROSE[i][:90]} ask Zebulon under z@mail.example.org {PROSE[i][100:180]}" for i in range(11)]
+    texts[0] = f"Zebulon! {PROSE[11]} {texts[0]}"
+    texts += [f"{PROSE[11][:80]} zebulon {PROSE[0][:50]}", *PROSE, *(f"{i} {text}" for i in range(9) for text in PROSE)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: [texts[row["doc_id"]][s["start"] : s["end"]] for s in row["spans"]] for row in personal_data.find_personal_data(docs).collect()}
+    assert found[0].count("Zebulon") == 2 and found[11] == ["zebulon"]
+    cleaned = {row["doc_id"]: row["text"] for row in personal_data.remove_personal_data(docs).collect()}
+    assert not any("zebulon" in text.lower() for text in cleaned.values()) and cleaned[12] == texts[12]
+
+
+
 def test_quality_statistics_equal_brute_force(docs):
     for row in quality_rules.with_statistics(docs).collect():
         text = row["text"] or ""
