@@ -10,7 +10,6 @@ wherever they stand.
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +24,7 @@ KINDS = ("email", "ip", "card", "phone", "word")
 NEAR = 6
 
 #: Share of an entity's information that a word may disclose, and the different
-#: surroundings in which both must have occurred before that can be told.
+#: texts in which both must have occurred before that can be told.
 DISCLOSED, SUPPORT = 0.9, 3
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -74,14 +73,13 @@ def find_entities(text: str) -> list[tuple[int, str, int, str]]:
 
 
 def _neighbours(text: str, entities: list[tuple[int, str, int, str]]) -> list[dict]:
-    """Words near each entity, with a number for the surroundings, equal for copies."""
+    """Words near each entity."""
     found = []
     for start, kind, end, value in entities:
         left = [(m.start() + max(start - 200, 0), m[0]) for m in _WORD.finditer(text[max(start - 200, 0) : start])][-NEAR:]
         right = [(m.start() + end, m[0]) for m in _WORD.finditer(text[end : end + 200])][:NEAR]
         words = [(at, word) for at, word in left + right if not any(a < at + len(word) and at < b for a, _, b, _ in entities)]
-        around = int.from_bytes(hashlib.blake2b(" ".join(word for _, word in words).encode(), digest_size=8).digest(), "big", signed=True)
-        found += [{"entity": f"{kind} {value}", "around": around, "word": word} for _, word in words]
+        found += [{"entity": f"{kind} {value}", "word": word} for _, word in words]
     return found
 
 
@@ -143,18 +141,21 @@ def _spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
         return work
 
-    near = "array<struct<entity:string,around:bigint,word:string>>"
+    near = "array<struct<entity:string,word:string>>"
     texts = docs.select("doc_id", "text", _content().alias("content"))
     found = steps.save(map_texts(texts, {"spans": _SPANS, "near": near}, setup, ("doc_id", "content")))
     pairs = found.select("content", F.inline("near")).withColumn("word", F.lower("word"))
-    together = pairs.groupBy("entity", "word").agg(F.countDistinct("around").alias("both")).where(F.col("both") >= SUPPORT)
+    together = pairs.groupBy("entity", "word").agg(F.countDistinct("content").alias("both")).where(F.col("both") >= SUPPORT)
     together = steps.save(together)
-    entities = pairs.groupBy("entity").agg(F.countDistinct("around").alias("with_entity"))
-    # How many texts hold each of these words, near an entity or not.
+    entities = pairs.groupBy("entity").agg(F.countDistinct("content").alias("with_entity"))
+    # How many different texts hold each of these words, near an entity or not: copies share one count.
+    copies = found.groupBy("content").agg(F.count("*").alias("copies"))
+    repeated = steps.save(copies.where("copies > 1"))
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("word")
     wanted = together.select("word").distinct()
-    holders = docs.select(words).join(wanted, "word", "left_semi").groupBy("word").agg(F.count("*").alias("with_word"))
-    total = found.count()
+    shared = texts.join(repeated, "content", "left").select(words, (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    holders = shared.join(wanted, "word", "left_semi").groupBy("word").agg(F.round(F.sum("share")).alias("with_word"))
+    total = copies.count()
     information = F.log(total / F.col("with_entity"))
     mutual = F.log(F.col("both") * total / (F.col("with_entity") * F.greatest("with_word", "both")))
     telling = steps.save(

@@ -153,6 +153,16 @@ def test_disclosing_words_are_marked_wherever_they_stand(spark):
 
 
 
+def test_copies_of_a_text_do_not_hide_disclosing_words(spark):
+    # Made up for the test.
+    texts = [f"{PROSE[i][:90]} ask Zebulon under z@mail.example.org {PROSE[i][100:180]}" for i in range(11)]
+    texts += [texts[0]] * 60 + [f"{i} {text}" for i in range(10) for text in PROSE]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: [texts[row["doc_id"]][s["start"] : s["end"]] for s in row["spans"]] for row in personal_data.find_personal_data(docs).collect()}
+    assert all(("Zebulon" in found[i]) == (i < 71) for i in found)
+
+
+
 def test_quality_statistics_equal_brute_force(docs):
     for row in quality_rules.with_statistics(docs).collect():
         text = row["text"] or ""
