@@ -23,9 +23,12 @@ KINDS = ("email", "ip", "card", "phone", "word")
 #: Words to each side of an entity that can disclose it.
 NEAR = 6
 
-#: Share of an entity's information that a word may disclose, and the different
-#: texts in which both must have occurred before that can be told.
-DISCLOSED, SUPPORT = 0.9, 3
+#: Share of an entity's information that a word may disclose.
+DISCLOSED = 0.9
+
+#: Texts that count as seen with each entity besides its own, with words as frequent as
+#: in the whole corpus.  The fewer texts an entity has, the rarer a word must be to tell.
+PRIOR = 1
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -145,7 +148,7 @@ def _spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = docs.select("doc_id", "text", _content().alias("content"))
     found = steps.save(map_texts(texts, {"spans": _SPANS, "near": near}, setup, ("doc_id", "content")))
     pairs = found.select("content", F.inline("near")).withColumn("word", F.lower("word"))
-    together = pairs.groupBy("entity", "word").agg(F.countDistinct("content").alias("both")).where(F.col("both") >= SUPPORT)
+    together = pairs.groupBy("entity", "word").agg(F.countDistinct("content").alias("both"))
     together = steps.save(together)
     entities = pairs.groupBy("entity").agg(F.countDistinct("content").alias("with_entity"))
     # How many different texts hold each of these words, near an entity or not: copies share one count.
@@ -157,7 +160,8 @@ def _spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     holders = shared.join(wanted, "word", "left_semi").groupBy("word").agg(F.round(F.sum("share")).alias("with_word"))
     total = copies.count()
     information = F.log(total / F.col("with_entity"))
-    mutual = F.log(F.col("both") * total / (F.col("with_entity") * F.greatest("with_word", "both")))
+    usual = F.greatest("with_word", "both") / total
+    mutual = F.log((F.col("both") + PRIOR * usual) / (F.col("with_entity") + PRIOR) / usual)
     telling = steps.save(
         together.join(entities, "entity").join(holders, "word")
         .where((information > 0) & (mutual >= DISCLOSED * information)).select("word").distinct()

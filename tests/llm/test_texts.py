@@ -163,6 +163,16 @@ def test_copies_of_a_text_do_not_hide_disclosing_words(spark):
 
 
 
+def test_a_name_beside_an_address_that_occurs_once_is_disclosing(spark):
+    # Made up for the test.
+    texts = [f"{i} {text}" for i in range(120) for text in PROSE] + [f"{PROSE[0][:90]} Zebulon z@mail.example.org {PROSE[1][:90]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = personal_data.find_personal_data(docs).where("size(spans) > 0").collect()
+    spans = [(s["kind"], texts[row["doc_id"]][s["start"] : s["end"]]) for row in found for s in row["spans"]]
+    assert ("word", "Zebulon") in spans and ("email", "z@mail.example.org") in spans and len(found) == 1
+
+
+
 def test_quality_statistics_equal_brute_force(docs):
     for row in quality_rules.with_statistics(docs).collect():
         text = row["text"] or ""
