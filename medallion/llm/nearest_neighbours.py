@@ -3,7 +3,8 @@
 Each table of hashes cuts space into cells along random (2-stable) directions, so
 that near vectors often share a cell.  A query also visits neighbouring cells, those
 first whose borders are nearest to it.  Everything found is ranked by its exact
-distance.  How wide cells are and how many a query visits is fitted on a sample for
+distance.  Queries that find too few vectors this way, as isolated ones do, are compared
+with all of them.  How wide cells are and how many a query visits is fitted on a sample for
 the recall asked for; the number of directions follows the number of vectors.
 """
 
@@ -144,7 +145,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, recall
     placed = vectors.mapInArrow(in_cells(False), schema)
     visits = queries.mapInArrow(in_cells(True), schema)
     lots = placed.groupBy("cell").agg(F.ceil(F.count("*") / LOT).cast("int").alias("lots"))
-    lots = Steps(vectors.sparkSession, "neighbours").save(lots)
+    steps = Steps(vectors.sparkSession, "neighbours")
+    lots = steps.save(lots)
     dealt = placed.join(lots.toDF("cell", "many"), "cell").select("cell", F.pmod(F.xxhash64("vec_id"), "many").cast("int").alias("lot"), "vec_id", "embedding")
     asked = visits.join(lots.toDF("cell", "lots"), "cell").withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1))).drop("lots")
 
@@ -162,7 +164,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, recall
                 rows += [(query, ids[i], score[i]) for i in order if score[i] < np.inf]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
-    found = dealt.groupBy("cell", "lot").cogroup(asked.groupBy("cell", "lot")).applyInPandas(compare, "query_id long, vec_id long, score double")
-    once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    ranked = once.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
-    return ranked.where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+    def compared(dealt: DataFrame, asked: DataFrame) -> DataFrame:
+        return dealt.groupBy("cell", "lot").cogroup(asked.groupBy("cell", "lot")).applyInPandas(compare, "query_id long, vec_id long, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        numbered = once.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
+        return numbered.where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+
+    found = ranked(compared(dealt, asked))
+    if not cells.directions.shape[1]:
+        return found  # All vectors share one cell.
+    found = steps.save(found)
+    served = found.where(F.col("rank") == neighbours).select(F.col("query_id").alias("vec_id"))
+    lonely = steps.save(queries.join(served, "vec_id", "left_anti"))
+    number = lonely.count()
+    if not number:
+        return found
+    # Every lot of vectors meets every group of these queries and gives its nearest.
+    many, groups = -(-total // LOT), -(-number // LOT)
+
+    def share(parts: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+
+    def each(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    everything = vectors.select(each(groups).alias("cell"), share(many).alias("lot"), "vec_id", "embedding")
+    asking = lonely.select(share(groups).alias("cell"), each(many).alias("lot"), "vec_id", "embedding")
+    return ranked(found.drop("rank").unionByName(compared(everything, asking)))

@@ -23,6 +23,19 @@ def test_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 10 * len(vectors) / 200
 
 
+def test_isolated_vectors_find_their_neighbours(spark):
+    vectors = np.random.default_rng(4).standard_normal((2 * LOT, 12))
+    vectors[:2] = [[1000.0] * 12, [-1000.0] * 12]
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(table, table.where("vec_id < 2 or vec_id = 500")).collect()
+    assert len(found) == 30
+    for query in range(2):
+        gaps = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        gaps[query] = np.inf
+        own = sorted((row["rank"], row["vec_id"]) for row in found if row["query_id"] == query)
+        assert [i for _, i in own] == np.argsort(gaps)[:10].tolist()
+
+
 def test_replies_follow_quotes(spark):
     # Made up for the test.
     messages = [
