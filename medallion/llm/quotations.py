@@ -2,12 +2,14 @@
 
 Mail and forum messages repeat what they answer behind ``>`` signs, a sign more for
 each level.  A quoted line is looked up among the lines that earlier messages of the
-conversation wrote themselves, which tells what a message replies to.
+conversation wrote themselves, which tells what a message replies to.  Lines quoted
+together come from one message, so a line that was written again later misleads only
+where all of them were.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medallion.llm.graph import Steps
@@ -26,29 +28,33 @@ def link_quotations(messages: DataFrame, template: str = "<|%s|>\n%s") -> DataFr
 
     ``messages`` has conv_id, turn, role and text.  Returns conv_id, turn, role,
     message (without quoted lines), quote_levels (the deepest nesting), reply_to (turn
-    of the latest message quoted at the first level, null if none is found), thread
-    (turn of the message that the chain of replies starts from) and formatted (role and
-    message by ``template``).  Ordered by conv_id, thread and turn, every reply
+    of the latest message quoted at the first level, or else at the first deeper level
+    where one is found; null if none is), thread (turn of the message that the chain of
+    replies starts from) and formatted (role and message by ``template``).  Ordered by conv_id, thread and turn, every reply
     follows what it answers.
 
-    A line that several messages wrote belongs to the first of them.  Every input row
-    gives a row.  A null text counts as empty; rows without conv_id or turn are kept
+    A line that several messages wrote belongs to the latest of them before the quote.
+    Every input row gives a row.  A null text counts as empty; rows without conv_id or turn are kept
     and reply to nothing.
     """
     steps = Steps(messages.sparkSession, "quotations")
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\r?\n"), lambda line: F.struct(
+    # Each line of the message's own starts a block, which the quoted lines after it belong to.
+    blocks = F.split(F.coalesce("text", F.lit("")), r"\r?\n(?![ \t]*>)")
+    lines = F.flatten(F.transform(blocks, lambda block, number: F.transform(F.split(block, "\r?\n"), lambda line: F.struct(
+        number.alias("block"),
         F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", "")).alias("level"),
         F.regexp_replace(line, _MARKS, "").alias("line"),
-    ))
+    ))))
     parsed = steps.save(messages.select("conv_id", "turn", "role", lines.alias("lines")))
     each = parsed.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.inline("lines"))
-    passages = each.select("conv_id", "turn", "level", _passage(F.col("line")).alias("passage")).where("passage is not null")
-    written = passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    quoted = passages.where("level = 1").distinct()
-    replies = steps.save(
-        quoted.join(written, ["conv_id", "passage"]).where("source < turn")
-        .groupBy("conv_id", "turn").agg(F.max("source").alias("reply_to"))
-    )
+    block = F.when(F.col("level") > 0, F.col("block")).alias("block")
+    passages = each.select("conv_id", "turn", block, "level", _passage(F.col("line")).alias("passage")).where("passage is not null").distinct()
+    earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    credited = passages.withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+    # The message quoted wrote all lines of the block, so it is none after the earliest of their writers.
+    sources = credited.where("level > 0 and source is not null").groupBy("conv_id", "turn", "block", "level").agg(F.min("source").alias("source"))
+    nearest = F.max(F.struct((-F.col("level")).alias("nearness"), "source"))
+    replies = steps.save(sources.groupBy("conv_id", "turn").agg(nearest["source"].alias("reply_to")))
     # Each round doubles how far up the chain of replies a message looks.
     threads = replies.withColumnRenamed("reply_to", "thread")
     while True:

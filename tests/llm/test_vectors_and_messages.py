@@ -36,6 +36,18 @@ def test_isolated_vectors_find_their_neighbours(spark):
         assert [i for _, i in own] == np.argsort(gaps)[:10].tolist()
 
 
+def test_repeated_and_deeper_quotes_find_their_message(spark):
+    # Made up for the test.
+    messages = [
+        (1, 1, "user", "Bread is best cut cold.\nThanks!"), (1, 4, "user", "Which knife?"), (1, 7, "user", "> Which knife?\nThanks!"),
+        (1, 8, "assistant", "> Thanks!\nWelcome."), (1, 9, "user", "> Bread is best cut cold.\n> Thanks!\nTrue."),
+        (1, 10, "user", ">> Which knife?\n> Edited since.\nThe long one."), (1, 11, "user", "> Thanks!\nSure.\n> Welcome.\nBye."),
+    ]
+    found = link_quotations(spark.createDataFrame(messages, "conv_id long, turn long, role string, text string")).collect()
+    links = {row["turn"]: (row["reply_to"], row["thread"]) for row in found}
+    assert links == {1: (None, 1), 4: (None, 4), 7: (4, 4), 8: (7, 4), 9: (1, 1), 10: (4, 4), 11: (8, 4)}
+
+
 def test_replies_follow_quotes(spark):
     # Made up for the test.
     messages = [
