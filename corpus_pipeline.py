@@ -41,9 +41,9 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each document's tokens lie in the training sequences."""
+    """The training sequences: token ids of each piece of a document, and where they lie."""
     pieces = packing.cut_into_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(pieces)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from medallion.llm import chunked_bpe, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_counts, toxicity
 
 rng = random.Random(5)
@@ -72,6 +73,13 @@ def test_sequences_hold_every_token_without_gaps(docs):
     assert len(places) <= 1.05 * sum(ids.values()) / 64 + 1
 
 
+def test_packed_sequences_hold_the_token_ids(spark, docs):
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    packed = corpus_pipeline.pack_sequences(spark, docs.where("doc_id = 0"), "").collect()
+    ids = np.concatenate([np.frombuffer(row["ids"], "<u4") for row in sorted(packed, key=lambda row: row["start"])])
+    assert ids.tolist() == [*library.encode(TEXTS[0], add_special_tokens=False).ids, 0]
+
+
 def check_repeats(found):
     starts = Counter(data[i : i + 400] for row in found for data in [(row["text"] or "").encode()] for i in range(len(data) - 399))
     for row in found:
