@@ -155,7 +155,7 @@ def _spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = found.groupBy("content").agg(F.count("*").alias("copies"))
     repeated = steps.save(copies.where("copies > 1"))
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("word")
-    wanted = together.select("word").distinct()
+    wanted = steps.save(together.select("word").distinct())  # of known size, so broadcast if small
     shared = texts.join(repeated, "content", "left").select(words, (1 / F.coalesce("copies", F.lit(1))).alias("share"))
     holders = shared.join(wanted, "word", "left_semi").groupBy("word").agg(F.round(F.sum("share")).alias("with_word"))
     total = copies.count()
