@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medallion.llm import (
+    centroid_clusters,
     chunked_bpe,
+    lexical_search,
     near_duplicates,
     nearest_neighbours,
     packing,
     personal_data,
     quality_rules,
     repeated_passages,
+    sentence_pieces,
     token_counts,
     toxicity,
 )
@@ -95,3 +98,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     rules = quality_rules.fit(docs, _table(spark, folder, "labels"))
     return quality_rules.judge(docs.select("doc_id", "text"), rules).drop("text")
+
+
+def pieces_and_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of each document by a vocabulary of merges, as a count and a digest, with one of the text they decode to."""
+    found = sentence_pieces.encode_and_decode(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector after ten rounds with eight centroids."""
+    return centroid_clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to trace where it may have leaked."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
