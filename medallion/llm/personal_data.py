@@ -11,12 +11,13 @@ wherever they stand.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medallion.llm.graph import Steps
-from medallion.llm.rows import map_texts
+from medallion.llm.rows import bundled, map_texts, unbundled
 
 KINDS = ("email", "ip", "card", "phone", "word")
 
@@ -75,22 +76,36 @@ def find_entities(text: str) -> list[tuple[int, str, int, str]]:
     return sorted(found, key=lambda one: (one[0], KINDS.index(one[1])))
 
 
+def _free_words(text: str, entities: list[tuple[int, str, int, str]]) -> list[re.Match]:
+    """The words of a text that touch no entity, in order."""
+    words, taken = [], iter(sorted((start, end) for start, _, end, _ in entities))
+    start, end = next(taken, (len(text), len(text)))
+    for word in _WORD.finditer(text):
+        while end <= word.start() and start < len(text):
+            start, end = next(taken, (len(text), len(text)))
+        if word.end() <= start:
+            words.append(word)
+    return words
+
+
 def _neighbours(text: str, entities: list[tuple[int, str, int, str]]) -> list[dict]:
-    """Words near each entity."""
-    found = []
+    """The nearest words on each side of each entity."""
+    if not entities:
+        return []
+    words = _free_words(text, entities)
+    starts, found = [word.start() for word in words], []
     for start, kind, end, value in entities:
-        left = [(m.start() + max(start - 200, 0), m[0]) for m in _WORD.finditer(text[max(start - 200, 0) : start])][-NEAR:]
-        right = [(m.start() + end, m[0]) for m in _WORD.finditer(text[end : end + 200])][:NEAR]
-        words = [(at, word) for at, word in left + right if not any(a < at + len(word) and at < b for a, _, b, _ in entities)]
-        found += [{"entity": f"{kind} {value}", "word": word} for _, word in words]
+        left, right = bisect_left(starts, start), bisect_left(starts, end)
+        near = words[max(left - NEAR, 0) : left] + words[right : right + NEAR]
+        found += [{"entity": f"{kind} {value}", "word": word[0]} for word in near]
     return found
 
 
 def _occurrences(text: str, words: list[str]) -> list[dict]:
     """Where a text has any of the words outside its entities."""
-    wanted, entities = set(words), find_entities(text)
-    found = [match.span() for match in _WORD.finditer(text) if match[0].lower() in wanted]
-    return [{"kind": "word", "start": a, "end": b} for a, b in found if not any(start < b and a < end for start, _, end, _ in entities)]
+    wanted = set(words)
+    found = (word for word in _free_words(text, find_entities(text)) if word[0].lower() in wanted)
+    return [{"kind": "word", "start": word.start(), "end": word.end()} for word in found]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -104,7 +119,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
-    """Replace all personal data in the texts by its kind, such as ``<email>``; other columns stay."""
+    """Replace all personal data in the texts by its kind, such as ``<email>``; other columns stay.
+
+    A null text becomes an empty one.  Repeated rows are each cleaned.
+    """
     _, extra = _spans(docs)
 
     def setup():
@@ -118,11 +136,11 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
                 done = max(done, end)
             return "".join([*parts, text[done:]])
 
-        return lambda texts, more: {"_cleaned": map(clean, texts, more)}
+        return lambda texts, more: {"cleaned": map(clean, texts, more)}
 
-    joined = docs.withColumn("_content", _content()).join(extra.toDF("_key", "_extra"), F.col("_content") == F.col("_key"), "left")
-    cleaned = map_texts(joined, {"_cleaned": "string"}, setup, keep=docs.columns, given=("_extra",))
-    return cleaned.withColumn("text", F.col("_cleaned")).drop("_cleaned")
+    joined = bundled(docs, _content().alias("content")).join(extra, "content", "left")
+    cleaned = map_texts(joined, {"cleaned": "string"}, setup, keep=("doc",), given=("extra",))
+    return unbundled(cleaned.withColumnRenamed("cleaned", "text"), docs.columns)
 
 
 def _content() -> Column:
@@ -155,9 +173,10 @@ def _spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = found.groupBy("content").agg(F.count("*").alias("copies"))
     repeated = steps.save(copies.where("copies > 1"))
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("word")
-    wanted = steps.save(together.select("word").distinct())  # of known size, so broadcast if small
+    wanted = steps.save(together.select("word").distinct())
     shared = texts.join(repeated, "content", "left").select(words, (1 / F.coalesce("copies", F.lit(1))).alias("share"))
-    holders = shared.join(wanted, "word", "left_semi").groupBy("word").agg(F.round(F.sum("share")).alias("with_word"))
+    # Each task sums its own words before they meet those wanted, so that no word is moved once for each text.
+    holders = shared.groupBy("word").agg(F.round(F.sum("share")).alias("with_word")).join(wanted, "word", "left_semi")
     total = copies.count()
     information = F.log(total / F.col("with_entity"))
     usual = F.greatest("with_word", "both") / total

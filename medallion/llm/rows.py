@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -59,6 +60,16 @@ def map_texts(
     return carried.mapInArrow(run, ", ".join([*kept, *(f"{name} {kind}" for name, kind in schema.items())]))
 
 
+def bundled(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc (all columns but the text, as one) and text, so that no column's name meets those of a computation."""
+    return docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text")).alias("doc"), "text", *more)
+
+
+def unbundled(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The documents' own columns again, as they were named and ordered."""
+    return rows.select(*(F.col("text" if name == "text" else f"doc.`{name}`") for name in columns))
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that a slice of long texts stays small in memory."""
     rows = batch.num_rows
