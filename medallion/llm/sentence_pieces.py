@@ -4,8 +4,9 @@ Each part of a text starts as single characters.  An agenda holds the adjacent p
 of symbols that make up a vocabulary string, the best score first and, of equal ones,
 the leftmost.  The first pair on it is merged, and the pairs that it forms with its
 neighbours join the agenda, until none is left.  Characters outside the vocabulary
-become their bytes.  Each batch of parts is checked against the sentencepiece library
-as it is encoded.
+become their bytes.  The short parts of a batch are merged together, the first pair on
+each one's agenda at a time.  Each batch of parts is checked against the sentencepiece
+library as it is encoded.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import codecs
 import re
 from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
+from itertools import accumulate, chain
 from operator import add
 
 import numpy as np
@@ -29,6 +31,10 @@ PARTS = re.compile("\n|▁*[^▁\n]+|▁+")
 #: Characters of parts that a task remembers; the memory starts afresh when it is full.
 REMEMBERED = 2 << 20
 
+#: Parts of up to so many characters are merged together.
+SHORT = 24
+
+_NONE = np.int64(1) << 62
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -40,6 +46,23 @@ def _one_by_one(error: UnicodeDecodeError) -> tuple[str, int]:
     return "�", error.start + 1
 
 
+class Pairs:
+    """Pairs of vocabulary strings that make up another one, by their ids; the last entry stands for no such pair."""
+
+    def __init__(self, ids: dict[str, int], ranks: dict[str, int]):
+        found = sorted(
+            ((ids[piece[:i]] << 32) + ids[piece[i:]], ranks[piece] << 32, own)
+            for piece, own in ids.items() for i in range(1, len(piece)) if piece[:i] in ids and piece[i:] in ids
+        )
+        self.keys, self.ranks, self.made = (np.array(column, np.int64) for column in zip(*found, (_NONE, _NONE, -1), strict=True))
+
+    def entries(self, left: np.ndarray, right: np.ndarray, together: np.ndarray) -> np.ndarray:
+        """The entry of each pair whose symbols stand together."""
+        keys = (left << 32) + right
+        found = np.searchsorted(self.keys, keys)
+        return np.where(together & (self.keys[found] == keys), found, len(self.keys) - 1)
+
+
 class PieceEncoder:
     """Encodes and decodes whole texts, remembering parts met before."""
 
@@ -64,6 +87,10 @@ class PieceEncoder:
         order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         self.ranks = {piece: order[score] for piece, score in scores.items()}
         self.led = {i for piece, i in self.ids.items() if piece[0] == "▁"}
+        self.pairs = Pairs(self.ids, self.ranks)
+        self.usual = frozenset(piece for piece in self.ids if len(piece) == 1)
+        self.characters = np.full(0x110000, -1, np.int64)
+        self.characters[[ord(character) for character in self.usual]] = [self.ids[character] for character in self.usual]
         self.check_model(pieces)
         self.known: dict[str, bytes] = {}
         self.size = 0
@@ -110,21 +137,55 @@ class PieceEncoder:
                 ids += map(self.bytes_to_ids.__getitem__, symbol.encode())
         return ids
 
+    def short_ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many short parts, one after the other, and how many each has; all their characters are vocabulary strings."""
+        symbols = self.characters[np.frombuffer("".join(parts).encode("utf-32-le"), "<u4")]
+        owner = np.repeat(np.arange(len(parts)), np.fromiter(map(len, parts), np.int64))
+        # Each symbol carries the entry of its pair with the next one.
+        entries = self.pairs.entries(symbols, np.roll(symbols, -1), owner == np.append(owner[1:], -1))
+        done = []
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            best = np.minimum.reduceat(self.pairs.ranks[entries] + np.arange(len(entries)), starts)
+            ended = np.repeat(best >= _NONE, np.diff(starts, append=len(owner)))
+            done.append((owner[ended], symbols[ended]))
+            left = best[best < _NONE] & 0xFFFFFFFF
+            symbols[left] = self.pairs.made[entries[left]]
+            kept = ~ended
+            kept[left + 1] = False
+            merged = (np.cumsum(kept) - 1)[left]
+            symbols, owner, entries = symbols[kept], owner[kept], entries[kept]
+            for places in (merged, merged[merged > 0] - 1):
+                after = np.minimum(places + 1, len(symbols) - 1)
+                entries[places] = self.pairs.entries(symbols[places], symbols[after], (after > places) & (owner[places] == owner[after]))
+        owner, symbols = (np.concatenate(column) for column in zip(*done, strict=True))
+        return symbols[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(parts))
+
     def learn(self, parts: Iterable[str]) -> None:
         """Encode the parts that aren't known yet, and check them all against the library."""
         if self.size > REMEMBERED:
             self.known.clear()
             self.size = 0
         new = [part for part in set(parts) if part not in self.known]
+        if not new:
+            return
+        plain = [len(part) <= SHORT and self.usual.issuperset(part) for part in new]
+        short, long = ([part for part, ok in zip(new, plain, strict=True) if ok == kind] for kind in (True, False))
+        new = short + long
+        ids, sizes = self.short_ids(short) if short else (np.empty(0, np.int64), [])
+        others = list(map(self.part_ids, long))
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(others), np.int32)]).astype("<i4")
+        ends = np.cumsum([*sizes, *map(len, others)]).tolist()
         # The library puts a space before each text, so one that is there is left out, and
         # any other part stands behind a line feed.
-        texts = [part[1:] if len(part) > 1 and part[0] == "▁" else "\n" + part for part in new]
-        for part, text, whole in zip(new, texts, self.library.encode(texts), strict=True):
-            ids = self.part_ids(part)
-            if ids != (whole[2:] if text[0] == "\n" and part[0] != "▁" or part == "▁" else whole):
-                raise DifferentIds(f"the library encodes {part!r} as {whole}, not {ids}")
-            self.known[part] = np.array(ids, "<i4").tobytes()
-            self.size += len(part)
+        led = [len(part) > 1 and part[0] == "▁" for part in new]
+        found = self.library.encode([part[1:] if ok else "\n" + part for part, ok in zip(new, led, strict=True)])
+        found = [whole if ok else whole[2:] for whole, ok in zip(found, led, strict=True)]
+        if not np.array_equal(ids, np.fromiter(chain.from_iterable(found), np.int32)) or ends != list(accumulate(map(len, found))):
+            raise DifferentIds("the library encodes some parts of these texts in another way")
+        data = ids.tobytes()
+        self.known.update((part, data[4 * start : 4 * end]) for part, start, end in zip(new, [0, *ends], ends))
+        self.size += sum(map(len, new))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each whole text, as the library's ``encode`` gives them."""
