@@ -1,4 +1,8 @@
-"""Change detection by period high-water marks.
+"""Change detection by what periods are made of, or by their high-water marks.
+
+:func:`period_contents` lists the files of each period with their rows and latest
+load.  Kept from one build to the next, such lists show every kind of change: newer
+loads, and files that were withdrawn or emptied, which leave nothing newer behind.
 
 A target built from a source is stale for a period when the source holds a
 load newer than anything the target saw for that period, or when the target
@@ -13,6 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def period_contents(
+    source: DataFrame, period: str = "_source_period", file: str = "_source_file", loaded: str = "_loaded_at"
+) -> DataFrame:
+    """The files of each period, with their rows and latest load instant."""
+    return source.groupBy(period, file).agg(F.count(F.lit(1)).alias("rows"), F.max(loaded).alias("loaded_at"))
+
+
+def changed_periods(now: DataFrame, seen: DataFrame, period: str = "_source_period") -> DataFrame:
+    """period and is_left (whether ``now`` still has it) for each period whose contents differ; never NULL."""
+    sides = now.withColumn("__side", F.lit(1)).unionByName(seen.withColumn("__side", F.lit(-1)))
+    parts = sides.where(F.col(period).isNotNull()).groupBy(*now.columns).agg(F.sum("__side").alias("__side"), F.max("__side").alias("__now"))
+    periods = parts.groupBy(period).agg(F.max(F.col("__side") != 0).alias("changed"), (F.max("__now") > 0).alias("is_left"))
+    return periods.where("changed").select(period, "is_left")
+
+
 def latest_load(df: DataFrame, period: str = "_source_period", loaded: str = "_loaded_at", alias: str = "loaded_at") -> DataFrame:
     """Latest load instant per period (a NULL period is one group)."""
     return df.groupBy(period).agg(F.max(loaded).alias(alias))

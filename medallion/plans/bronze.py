@@ -13,9 +13,11 @@ def bronze_trips(landing: DataFrame) -> DataFrame:
     """Every landed row with ``_source_period`` taken from its file path.
 
     The period is the first YYYY-MM in the path, or NULL when the path holds
-    none; it is not checked for being a real month.
+    none; it is not checked for being a real month.  Columns that the landing
+    table gained come last.
     """
-    return landing.withColumn("_source_period", period_from_path(F.col("_source_file"))).select(*BRONZE_COLUMNS)
+    gained = [name for name in landing.columns if name not in BRONZE_COLUMNS]
+    return landing.withColumn("_source_period", period_from_path(F.col("_source_file"))).select(*BRONZE_COLUMNS, *gained)
 
 
 def bronze_zones(zone_catalog: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,9 +87,11 @@ def code_dimension(catalog: DataFrame, name: str) -> DataFrame:
     return catalog.select(F.col(key).cast("int").alias(f"{name}_key"), F.col(label).alias(f"{name}_name"))
 
 
-def fct_trips(valid: DataFrame) -> DataFrame:
+def fct_trips(valid: DataFrame, adopted: Sequence[str] = ()) -> DataFrame:
     """Valid trips projected to the fact with computed keys and average speed.
 
+    ``adopted`` names source columns that the fact carries unchanged.
+
     Date and time keys are arithmetic on the wall-clock timestamps, so no
     dimension lookup is needed.  Speed is distance * 60 / minutes, rounded half
     away from zero, and NULL unless the duration is positive.
@@ -118,7 +122,8 @@ def fct_trips(valid: DataFrame) -> DataFrame:
         *AMOUNTS,
         "_source_period",
         "_loaded_at",
-    ).select(*FACT_COLUMNS)
+        *adopted,
+    ).select(*FACT_COLUMNS, *adopted)
 
 
 def prefixed(dim: DataFrame, prefix: str, columns: list[str]) -> DataFrame:

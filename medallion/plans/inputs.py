@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medallion.operators.joins import bounded_broadcast, measure_rows
 from medallion.plans.trip_schema import CATALOG_SCHEMAS, LANDING_COLUMNS
@@ -37,6 +39,16 @@ class Catalogs:
     def rows(self) -> dict[str, int]:
         return {name: size[0] for name, size in self.sizes.items()}
 
+    def digest(self) -> str:
+        """A digest of the keys that trips are conformed to; other labels may change without a rebuild."""
+        parts = [
+            df.select(F.lit(name).alias("name"), F.col(df.columns[0]).alias("key")).distinct()
+            for name, df in self.tables.items() if name != "holiday_calendar"
+        ]
+        keys = reduce(lambda a, b: a.unionByName(b), parts)
+        count, total = keys.agg(F.count("*"), F.sum(F.xxhash64("name", "key").cast("decimal(38,0)"))).first()
+        return f"{count}:{total}"
+
     def unique_keys(self, name: str) -> bool:
         """Whether the catalog's key column was measured free of repeats."""
         rows, keys = self.sizes[name]

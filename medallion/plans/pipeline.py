@@ -135,11 +135,15 @@ class Pipeline:
                 continue
             df = self._build(model, full_refresh)
             self.tables[model] = df
-            results = run_checks(self.tables, [Check(model, "rows", "rows"), *self._checks_of(model)]).collect()
+            checks = self._checks_of(model)
+            # A check against a model that was not built can't pass.
+            possible = [check for check in checks if check.parent is None or check.parent in self.tables]
+            report.check_results += [(c.model, c.kind, c.target, None, False) for c in checks if c not in possible]
+            results = run_checks(self.tables, [Check(model, "rows", "rows"), *possible]).collect()
             checked = [r for r in results if r["kind"] != "rows"]
             report.check_results += [tuple(r) for r in checked]
             (rows,) = (r["failures"] for r in results if r["kind"] == "rows")
-            report.statuses[model] = ("built" if all(r["passed"] for r in checked) else "failed", rows)
+            report.statuses[model] = ("built" if len(possible) == len(checks) and all(r["passed"] for r in checked) else "failed", rows)
         return report
 
     def build_all(self, full_refresh: bool = False) -> dict[str, DataFrame]:

@@ -37,14 +37,19 @@ def publish(warehouse: Warehouse, prefix: str = "") -> None:
         spark.sql(f"CREATE OR REPLACE VIEW `{prefix}{layer}`.{name} AS {query}")
 
     found = {name for layer, names in STORED.items() for name in names if table_exists(spark, warehouse.path(layer, name))}
+    grown = ("staged_trips", "fct_trips") if warehouse.adopted() else ()
     for layer, names in STORED.items():
         for name in found.intersection(names):
-            view(layer, name, f"SELECT * FROM parquet.`{warehouse.path(layer, name)}`")
+            # A table that gained columns has older files without them.
+            merged = " WITH ('mergeSchema' = 'true')" if table_exists(spark, warehouse.path("schemas", name)) or name in grown else ""
+            view(layer, name, f"SELECT * FROM parquet.`{warehouse.path(layer, name)}`{merged}")
     view("bronze", "bronze_trips", f"SELECT *, regexp_substr(_source_file, '{PERIOD_IN_PATH}') AS _source_period FROM `{prefix}landing`.trip_raw")
     if "zone_catalog" in found:
         view("bronze", "bronze_zones", f"SELECT *, '{ZONE_SOURCE_FILE}' AS _source_file FROM `{prefix}seeds`.zone_catalog")
     if "staged_trips" in found:
-        for name, columns, test in (("valid_trips", VALID_COLUMNS, "NULL"), ("rejected_trips", STAGED_COLUMNS, "NOT NULL")):
+        held = spark.table(f"`{prefix}silver`.staged_trips").columns
+        adopted = [name for name in warehouse.adopted() if name in held]
+        for name, columns, test in (("valid_trips", VALID_COLUMNS + adopted, "NULL"), ("rejected_trips", STAGED_COLUMNS + adopted, "NOT NULL")):
             view("silver", name, f"SELECT {', '.join(columns)} FROM `{prefix}silver`.staged_trips WHERE rejection_reason IS {test}")
 
 

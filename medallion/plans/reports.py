@@ -94,7 +94,7 @@ def valid_vs_rejected(staged: DataFrame) -> DataFrame:
         F.count_if(reason.isNull()).alias("valid_rows"),
         F.count_if(reason.isNotNull()).alias("rejected_rows"),
         F.count(F.lit(1)).alias("total_rows"),
-    )
+    ).orderBy("_source_period")
 
 
 def quarantine_by_file(staged: DataFrame) -> DataFrame:

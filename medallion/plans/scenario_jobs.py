@@ -52,7 +52,8 @@ def named_files(folder: str) -> dict[str, str]:
     return {TRIP_FILE_TEMPLATE.format(period=p): loc for p, loc in delivered(folder).items()}
 
 
-def _warehouse(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, TripInputs]:
+def new_warehouse(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, TripInputs]:
+    """A fresh warehouse that holds the delivered landing rows and catalogs."""
     inputs = TripInputs.read(spark, folder)
     wh = Warehouse.create(spark, label)
     wh.create_landing(inputs.landing)
@@ -80,7 +81,7 @@ def _incremental_build(wh: Warehouse) -> tuple[list, list]:
 
 def ingest_month(spark: SparkSession, folder: str) -> DataFrame:
     """The landing table after loading the corrected 2025-02 file."""
-    wh, _ = _warehouse(spark, folder, "ingest-month")
+    wh, _ = new_warehouse(spark, folder, "ingest-month")
     wh.ingest_month("2025-02", delivered(folder)["2025-02"], LOAD_INSTANT)
     return wh.landing()
 
@@ -97,7 +98,7 @@ BACKFILL_SCHEMA = T.StructType(
 
 def backfill_months(spark: SparkSession, folder: str) -> DataFrame:
     """Per requested period: refused, missing or loaded with its landing rows."""
-    wh, _ = _warehouse(spark, folder, "backfill")
+    wh, _ = new_warehouse(spark, folder, "backfill")
     report = wh.backfill(REQUESTED_PERIODS, delivered(folder), LOAD_INSTANT)
     return spark.createDataFrame(report, BACKFILL_SCHEMA)
 
@@ -135,7 +136,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """The landing table after replacing both delivered files' rows (twice)."""
-    wh, _ = _warehouse(spark, folder, "replace-by-file")
+    wh, _ = new_warehouse(spark, folder, "replace-by-file")
     batch = load_lineage(scan_by_name(spark, named_files(folder), LANDING_BUSINESS), LOAD_INSTANT)
     wh.replace_files(batch)
     wh.replace_files(batch)
@@ -179,7 +180,7 @@ def load_seed_catalogs(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Periods of the landing table, after both loads, newer than staged."""
-    wh, _ = _warehouse(spark, folder, "stale-periods")
+    wh, _ = new_warehouse(spark, folder, "stale-periods")
     wh.build_staged(wh.catalogs(), full_refresh=True)
     wh.backfill(list(DELIVERED_FILES), delivered(folder), LOAD_INSTANT)
     return stale_period_list(wh.bronze_trips(), wh.staged())
@@ -187,7 +188,7 @@ def stale_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_slice_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows of the stale periods (never the NULL period)."""
-    wh, _ = _warehouse(spark, folder, "incremental-slice")
+    wh, _ = new_warehouse(spark, folder, "incremental-slice")
     wh.build_staged(wh.catalogs(), full_refresh=True)
     wh.backfill(list(DELIVERED_FILES), delivered(folder), LOAD_INSTANT)
     stale = stale_period_list(wh.bronze_trips(), wh.staged())
@@ -197,7 +198,7 @@ def incremental_slice_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Staged trips with the reloaded periods replaced whole (applied twice)."""
-    wh, inputs = _warehouse(spark, folder, "replace-periods")
+    wh, inputs = new_warehouse(spark, folder, "replace-periods")
     catalogs = wh.catalogs()
     target = wh.path("silver", "target")
     overwrite_table(silver.classify_rejections(silver.conformed_from_landing(wh.landing(), catalogs)), target, ["_source_period"])
@@ -211,7 +212,7 @@ def replace_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_staged_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Staged after a full build, the load of both files and an incremental build."""
-    wh, _ = _warehouse(spark, folder, "staged")
+    wh, _ = new_warehouse(spark, folder, "staged")
     wh.build_staged(wh.catalogs(), full_refresh=True)
     wh.backfill(list(DELIVERED_FILES), delivered(folder), LOAD_INSTANT)
     wh.build_staged(wh.catalogs())
@@ -220,7 +221,7 @@ def build_staged_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after a full build, the load of both files and incremental builds."""
-    wh, _ = _warehouse(spark, folder, "fact")
+    wh, _ = new_warehouse(spark, folder, "fact")
     _full_build(wh)
     wh.backfill(list(DELIVERED_FILES), delivered(folder), LOAD_INSTANT)
     _incremental_build(wh)
@@ -229,7 +230,7 @@ def build_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_refresh_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Staged after incremental runs and then a full refresh."""
-    wh, _ = _warehouse(spark, folder, "full-refresh")
+    wh, _ = new_warehouse(spark, folder, "full-refresh")
     _full_build(wh)
     wh.backfill(list(DELIVERED_FILES), delivered(folder), LOAD_INSTANT)
     _incremental_build(wh)
@@ -241,7 +242,7 @@ def full_refresh_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_late_month(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows of the late 2026-08 file, processed alone."""
-    wh, _ = _warehouse(spark, folder, "late-month")
+    wh, _ = new_warehouse(spark, folder, "late-month")
     _full_build(wh)
     wh.backfill(["2026-08"], delivered(folder), LOAD_INSTANT)
     _incremental_build(wh)
@@ -250,7 +251,7 @@ def publish_late_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_new_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Staged after the model gains pickup_hour and 2025-02 is reloaded."""
-    wh, _ = _warehouse(spark, folder, "new-column")
+    wh, _ = new_warehouse(spark, folder, "new-column")
     wh.build_staged(wh.catalogs(), full_refresh=True)
     wh.ingest_month("2025-02", delivered(folder)["2025-02"], LOAD_INSTANT)
     pickup_hour = {"pickup_hour": lambda: F.hour("pickup_datetime").cast("int")}
@@ -284,7 +285,7 @@ def _snapshot(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
 
 def rerun_without_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and period: rows before and after a no-change rerun, and rewrites."""
-    wh, _ = _warehouse(spark, folder, "rerun")
+    wh, _ = new_warehouse(spark, folder, "rerun")
     _full_build(wh)
     before = {
         "staged_trips": _snapshot(wh, _period_files(wh.staged()), "staged_before"),
@@ -312,7 +313,7 @@ def reload_corrected_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per layer and period: whether its rows changed after reloading 2025-02."""
     from medallion.plans.bronze import bronze_trips
 
-    wh, _ = _warehouse(spark, folder, "reload")
+    wh, _ = new_warehouse(spark, folder, "reload")
     _full_build(wh)
     layers = {
         "landing": lambda: bronze_trips(wh.landing()).select(*LANDING_COLUMNS, "_source_period"),
@@ -382,26 +383,26 @@ def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All 91 declared checks over a full build, one row per check."""
-    wh, inputs = _warehouse(spark, folder, "checks")
+    wh, inputs = new_warehouse(spark, folder, "checks")
     tables = build_all(wh, inputs.catalogs.tables)
     return check_layers(wh, tables, report_only=True)
 
 
 def transform_and_test(spark: SparkSession, folder: str) -> DataFrame:
     """Build and check every model from the landing table; status per model."""
-    wh, inputs = _warehouse(spark, folder, "transform")
+    wh, inputs = new_warehouse(spark, folder, "transform")
     return run_transform(wh, inputs.catalogs.tables, report_only=True)
 
 
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load the requested months, then build and check every model."""
-    wh, inputs = _warehouse(spark, folder, "end-to-end")
+    wh, inputs = new_warehouse(spark, folder, "end-to-end")
     return refresh(wh, inputs.catalogs.tables, ["2025-02", "2026-08"], delivered(folder), LOAD_INSTANT, report_only=True)
 
 
 def publish_layer_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Every object a full build published, with its layer and kind."""
-    wh, inputs = _warehouse(spark, folder, "publish")
+    wh, inputs = new_warehouse(spark, folder, "publish")
     build_all(wh, inputs.catalogs.tables)
     # Schemas of this run alone, so that it leaves those of other warehouses as they are.
     prefix = wh.root.rpartition("/")[2].replace("-", "_") + "_"
@@ -416,14 +417,14 @@ def stream_period_high_water(spark: SparkSession, folder: str) -> DataFrame:
     """Per-period rows and latest load instant, maintained by a stream."""
     from medallion.streaming.landing import track_high_water
 
-    wh, _ = _warehouse(spark, folder, "stream-high-water")
+    wh, _ = new_warehouse(spark, folder, "stream-high-water")
     return track_high_water(spark, wh.landing_path, wh.path("stream", "high_water"), wh.path("stream", "high_water_cp"), 4)
 
 
 def _stream_classifier(spark: SparkSession, folder: str, label: str):
     from medallion.streaming.classifier import StreamingClassifier
 
-    wh, _ = _warehouse(spark, folder, label)
+    wh, _ = new_warehouse(spark, folder, label)
     classifier = StreamingClassifier(spark, wh.path("stream", "classify"), wh.catalogs())
     classifier.run(wh.landing_path, wh.path("stream", "classify_cp"), files_per_trigger=4)
     return classifier

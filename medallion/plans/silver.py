@@ -7,6 +7,8 @@ staged table; the valid and rejected layers are filters of it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +45,10 @@ from medallion.plans.trip_schema import (
 COPY_ORDER_COLUMNS = ["_loaded_at", "_source_file"]
 
 
-def copy_order() -> list[Column]:
-    return [F.col("_loaded_at").desc_nulls_last(), F.col("_source_file").asc_nulls_first()]
+def copy_order(adopted: Sequence[str] = ()) -> list[Column]:
+    """The copy loaded last comes first; copies that differ in adopted columns only come by falling values."""
+    by_load = [F.col("_loaded_at").desc_nulls_last(), F.col("_source_file").asc_nulls_first()]
+    return by_load + [F.col(name).desc_nulls_last() for name in adopted]
 
 
 def _typed(raw: str, data_type: str) -> Column:
@@ -56,9 +60,11 @@ def _typed(raw: str, data_type: str) -> Column:
     return c
 
 
-def standardize_trips(bronze: DataFrame) -> DataFrame:
+def standardize_trips(bronze: DataFrame, adopted: Sequence[str] = ()) -> DataFrame:
     """Descriptive names and exact types; text trimmed and upper-cased.
 
+    ``adopted`` names source columns that pass through all layers unchanged.
+
     Codes, counts and zone ids become int; money and distance decimal(10,2).
     An empty request source becomes NULL.  Nothing is conformed yet.
     """
@@ -70,10 +76,10 @@ def standardize_trips(bronze: DataFrame) -> DataFrame:
             cols.append(upper_trimmed(F.col(raw), empty_as_null=True).alias(new))
         else:
             cols.append(_typed(raw, data_type).alias(new))
-    return bronze.select(*cols, *LINEAGE)
+    return bronze.select(*cols, *LINEAGE, *adopted)
 
 
-def conform_trips(standardized: DataFrame, catalogs: Catalogs) -> DataFrame:
+def conform_trips(standardized: DataFrame, catalogs: Catalogs, adopted: Sequence[str] = ()) -> DataFrame:
     """Identify and conform standardized trips against the catalogs.
 
     The trip key is hashed from the 21 typed business columns before any code
@@ -103,7 +109,7 @@ def conform_trips(standardized: DataFrame, catalogs: Catalogs) -> DataFrame:
     )
     for charge in ZERO_FILLED:
         df = df.withColumn(charge, zero_if_null(F.col(charge)))
-    return df.select(*CONFORMED_COLUMNS)
+    return df.select(*CONFORMED_COLUMNS, *adopted)
 
 
 def conformed_from_landing(landing: DataFrame, catalogs: Catalogs) -> DataFrame:
@@ -154,10 +160,10 @@ def merge_groups(groups: DataFrame) -> DataFrame:
     return groups.groupBy(*keys).agg(F.sum(COPIES).cast("long").alias(COPIES))
 
 
-def rank_groups(groups: DataFrame, within_period: bool = False) -> DataFrame:
+def rank_groups(groups: DataFrame, within_period: bool = False, adopted: Sequence[str] = ()) -> DataFrame:
     """Flag the group that ranks first among the copies of its trip."""
     keys = ["trip_id", "_source_period"] if within_period else ["trip_id"]
-    return flag_first_group(groups, keys, copy_order(), "_first")
+    return flag_first_group(groups, keys, copy_order(adopted), "_first")
 
 
 def _ranked_copy_groups(conformed: DataFrame, within_period: bool, **limits) -> DataFrame:
@@ -169,7 +175,7 @@ def _outcome(reason: Column, n: Column) -> Column:
     return F.struct(reason.cast("string").alias("_reason"), n.cast("long").alias("_n"))
 
 
-def group_outcomes(ranked: DataFrame) -> DataFrame:
+def group_outcomes(ranked: DataFrame, adopted: Sequence[str] = ()) -> DataFrame:
     """Each ranked group as (row template, reason, number of rows)."""
     early, first, copies = F.col("_early"), F.col("_first"), F.col(COPIES)
     outcomes = (
@@ -177,18 +183,18 @@ def group_outcomes(ranked: DataFrame) -> DataFrame:
         .when(first, F.array(_outcome(F.lit(None), F.lit(1)), _outcome(F.lit("duplicate"), copies - 1)))
         .otherwise(F.array(_outcome(F.lit("duplicate"), copies)))
     )
-    return ranked.select(*CONFORMED_COLUMNS, F.inline(outcomes)).where(F.col("_n") > 0)
+    return ranked.select(*CONFORMED_COLUMNS, *adopted, F.inline(outcomes)).where(F.col("_n") > 0)
 
 
-def classify_groups(groups: DataFrame, within_period: bool = False) -> DataFrame:
+def classify_groups(groups: DataFrame, within_period: bool = False, adopted: Sequence[str] = ()) -> DataFrame:
     """Staged rows from unranked copy groups: rank, then expand.
 
     Only trips owning a very large copy group are ranked a second time, for
     their chunked expansion; every other group is ranked once.
     """
     keys = ["trip_id", "_source_period"] if within_period else ["trip_id"]
-    rows = expand_ranked_groups(groups, keys, lambda g: group_outcomes(rank_groups(g, within_period)), "_n")
-    return rows.select(*CONFORMED_COLUMNS, F.col("_reason").alias("rejection_reason"))
+    rows = expand_ranked_groups(groups, keys, lambda g: group_outcomes(rank_groups(g, within_period, adopted), adopted), "_n")
+    return rows.select(*CONFORMED_COLUMNS, F.col("_reason").alias("rejection_reason"), *adopted)
 
 
 def reason_counts(ranked: DataFrame) -> DataFrame:
@@ -200,14 +206,16 @@ def reason_counts(ranked: DataFrame) -> DataFrame:
     )
 
 
-def classify_rejections(conformed: DataFrame, within_period: bool = False, **limits) -> DataFrame:
+def classify_rejections(
+    conformed: DataFrame, within_period: bool = False, adopted: Sequence[str] = (), **limits
+) -> DataFrame:
     """Every conformed row with its first matching rejection reason, or NULL.
 
     Duplicates rank all copies of a trip (``within_period`` confines ranking
     to one file period) by load recency, then file name, including copies
     that an earlier rule rejects.
     """
-    return classify_groups(rule_groups(conformed, **limits), within_period)
+    return classify_groups(rule_groups(conformed, **limits), within_period, adopted)
 
 
 def valid_from_conformed(conformed: DataFrame, within_period: bool = False, **limits) -> DataFrame:
@@ -220,14 +228,14 @@ def valid_from_conformed(conformed: DataFrame, within_period: bool = False, **li
     return ranked.where(F.col("_first") & F.col("_early").isNull()).select(*VALID_COLUMNS)
 
 
-def valid_trips(staged: DataFrame) -> DataFrame:
+def valid_trips(staged: DataFrame, adopted: Sequence[str] = ()) -> DataFrame:
     """Staged rows without a rejection reason, minus the audit columns."""
-    return staged.where(F.col("rejection_reason").isNull()).select(*VALID_COLUMNS)
+    return staged.where(F.col("rejection_reason").isNull()).select(*VALID_COLUMNS, *adopted)
 
 
-def rejected_trips(staged: DataFrame) -> DataFrame:
+def rejected_trips(staged: DataFrame, adopted: Sequence[str] = ()) -> DataFrame:
     """Staged rows with a rejection reason, all columns, repeats kept."""
-    return staged.where(F.col("rejection_reason").isNotNull()).select(*STAGED_COLUMNS)
+    return staged.where(F.col("rejection_reason").isNotNull()).select(*STAGED_COLUMNS, *adopted)
 
 
 def mark_duplicates(conformed: DataFrame) -> DataFrame:

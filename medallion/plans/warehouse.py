@@ -10,10 +10,12 @@ Layout under one root folder (on the cluster's shared storage):
 * ``silver/silver_zones``, ``gold/dim_*`` -- rebuilt whole.
 * ``gold/fct_trips``         -- partitioned by ``_source_period``, incremental.
 
+* ``audit/<model>_built_from`` -- what an incremental model was last built from:
+  the files of each period, with their rows and loads, and the catalogs' keys.
+
 Bronze models and the valid/rejected splits are views: lazy DataFrames over
-the stored tables.  Incremental builds compare per-period high-water marks
-(latest ``_loaded_at``) of source and target; only the list of stale periods
-reaches the driver, and the rebuild reads only those periods' partitions.
+the stored tables.  Incremental builds compare what a model was built from with
+what there is now; only the list of changed periods reaches the driver, and the rebuild reads only those periods' partitions.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medallion.functions.temporal import VALID_PERIOD, period_from_path
-from medallion.operators.incremental import collect_periods, incremental_slice, stale_periods
+from medallion.operators.incremental import changed_periods, collect_periods, incremental_slice, period_contents
 from medallion.operators.sinks import clear_partitions, overwrite_table, read_table, replace_partitions, table_exists
 from medallion.plans import bronze, gold, silver
 from medallion.plans.inputs import Catalogs
@@ -41,6 +44,7 @@ from medallion.plans.trip_schema import (
     LANDING_SCHEMA,
     STAGED_COLUMNS,
     TRIP_FILE_TEMPLATE,
+    TRIP_KEY_COLUMNS as STANDARDIZED_COLUMNS,
 )
 from medallion.session import new_run_dir, prepare_session
 from medallion.sources.drift import scan_by_name
@@ -94,7 +98,32 @@ class Warehouse:
         return True
 
     def landing(self) -> DataFrame:
-        return read_table(self.spark, self.landing_path, LANDING_SCHEMA)
+        return read_table(self.spark, self.landing_path, T.StructType([*LANDING_SCHEMA, *self.adopted_fields()]))
+
+    def adopted_fields(self) -> list[T.StructField]:
+        """Source columns that were adopted after the warehouse was made."""
+        kept = self.path("schemas", "trip_raw")
+        return self.spark.read.parquet(kept).schema.fields if table_exists(self.spark, kept) else []
+
+    def adopted(self) -> list[str]:
+        return [field.name for field in self.adopted_fields()]
+
+    def adopt_source_column(self, name: str, data_type: T.DataType) -> None:
+        """Keep a newly delivered source column from now on, in the landing table, staged trips and the fact.
+
+        No stored row is rewritten: rows loaded before read NULL.  The column keeps its
+        values as delivered and takes no part in the trip key.
+        """
+        adopted = {field.name.lower(): field for field in self.adopted_fields()}
+        if name.lower() in adopted:
+            if adopted[name.lower()].dataType != data_type:
+                raise ValueError(f"column {name} was adopted with another type")
+            return
+        taken = {column.lower() for columns in (LANDING_COLUMNS, STANDARDIZED_COLUMNS, STAGED_COLUMNS, FACT_COLUMNS) for column in columns}
+        if name.lower() in taken:
+            raise ValueError(f"the models already have a column {name}")
+        schema = T.StructType([*adopted.values(), T.StructField(name, data_type)])
+        overwrite_table(self.spark.createDataFrame([], schema), self.path("schemas", "trip_raw"))
 
     def replace_files(self, stamped: DataFrame) -> None:
         """Replace, file by file, the landing rows of every file in ``stamped``.
@@ -102,20 +131,45 @@ class Warehouse:
         One commit: rows of files absent from the batch stay; a rerun of the
         same batch leaves the same table.
         """
-        replace_partitions(stamped.select(*LANDING_COLUMNS), self.landing_path, ["_source_file"])
+        held = {column.lower() for column in stamped.columns}
+        adopted = [
+            F.col(field.name) if field.name.lower() in held else F.lit(None).cast(field.dataType).alias(field.name)
+            for field in self.adopted_fields()
+        ]
+        replace_partitions(stamped.select(*LANDING_COLUMNS, *adopted), self.landing_path, ["_source_file"])
 
     def ingest_file(self, location: str, name: str, loaded_at: dt.datetime) -> int:
         """Scan one delivered file by column name, stamp it and replace its rows.
 
         Returns the landing rows the file has after the load.
         """
-        rows = scan_by_name(self.spark, {name: location}, LANDING_BUSINESS)
+        rows = scan_by_name(self.spark, {name: location}, T.StructType([*LANDING_BUSINESS, *self.adopted_fields()]))
         if rows.isEmpty():
             clear_partitions(self.spark, self.landing_path, "_source_file", [name])
             return 0
         self.replace_files(load_lineage(rows, loaded_at))
         return self.landing().where(F.col("_source_file") == name).count()
 
+    def quarantine_misnamed_files(self) -> list[str]:
+        """Move all rows of files whose names hold no month out of the landing table; returns the files.
+
+        They are kept unchanged in ``landing/quarantine``.  A file is copied before it is
+        cleared, and copied anew if the run stopped in between, so no row is lost or
+        doubled once a run has ended.
+        """
+        landing = self.landing()
+        misnamed = landing.where(period_from_path(F.col("_source_file")).isNull())
+        names = [row[0] for row in misnamed.select("_source_file").distinct().collect()]  # a row for each file
+        if names:
+            replace_partitions(misnamed, self.path("landing", "quarantine"), ["_source_file"])
+            clear_partitions(self.spark, self.landing_path, "_source_file", names)
+        return names
+
+    def quarantined(self) -> DataFrame:
+        """Landing rows of misnamed files."""
+        path, schema = self.path("landing", "quarantine"), self.landing().schema
+        return read_table(self.spark, path, schema) if table_exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
     def ingest_month(self, period: str, location: str, loaded_at: dt.datetime) -> int:
         """Load one monthly file; the period is validated before anything is read."""
         validate_period(period)
@@ -185,8 +239,9 @@ class Warehouse:
     def _incremental(self, name: str, path: str, columns: Sequence[str]) -> DataFrame:
         """An incremental table with all columns it ever gained; parts written before read NULL there."""
         kept = self.path("schemas", name)
-        schema = self.spark.read.parquet(kept).schema if table_exists(self.spark, kept) else None
-        df = read_table(self.spark, path, schema)
+        schema = self.spark.read.parquet(kept if table_exists(self.spark, kept) else path).schema
+        adopted = [field for field in self.adopted_fields() if field.name not in schema.names]
+        df = read_table(self.spark, path, T.StructType([*schema, *adopted]))
         return df.select(*columns, *(c for c in df.columns if c not in columns))
 
     def _with_columns(self, name: str, df: DataFrame, extra: Mapping[str, Callable[[], Column]] | None) -> DataFrame:
@@ -205,10 +260,10 @@ class Warehouse:
         return df
 
     def valid(self) -> DataFrame:
-        return silver.valid_trips(self.staged())
+        return silver.valid_trips(self.staged(), self.adopted())
 
     def rejected(self) -> DataFrame:
-        return silver.rejected_trips(self.staged())
+        return silver.rejected_trips(self.staged(), self.adopted())
 
     def build_staged(
         self,
@@ -219,37 +274,59 @@ class Warehouse:
     ) -> list[str | None]:
         """Build the staged table; returns the periods it replaced.
 
-        A first build or a full refresh classifies the whole landing table and
-        overwrites the table.  Otherwise only stale periods are rebuilt, each
-        classified from its own landing rows and replaced whole; rows with a
-        NULL period are never selected and stay as they are.
+        A first build, a full refresh or a change of the catalogs' keys classifies the
+        whole landing table and overwrites the staged one.  Otherwise only periods whose
+        files changed are rebuilt, each classified from its own landing rows and replaced
+        whole, or emptied when no landing row is left.  Rows with a NULL period are never
+        selected then and stay as they are.
         """
-        source = self.bronze_trips()
-        if full_refresh or not table_exists(self.spark, self.staged_path):
+        source, build = self.bronze_trips(), uuid.uuid4().hex
+        now = self._note("staged_trips_now", period_contents(source).withColumn("catalogs", F.lit(catalogs.digest())))
+        seen = self._built_from("staged_trips")
+        known = table_exists(self.spark, self.staged_path) and seen is not None
+        if full_refresh or not known or not seen.join(now.select("catalogs").limit(1), "catalogs", "left_anti").isEmpty():
             batch = self._classify(source, catalogs, within_period, extra_columns)
             overwrite_table(batch, self.staged_path, ["_source_period"])
-            return collect_periods(self.staged().select("_source_period"))
-        gone = self._clear_withdrawn(source, self.staged(), self.staged_path)
-        periods = [p for p in collect_periods(stale_periods(source, self.staged())) if p is not None]
-        if not periods:
-            return gone
-        # The period is a function of the file path, the landing partition
-        # column, so this filter prunes landing partitions.
-        wanted = source.where(period_from_path(F.col("_source_file")).isin(periods))
-        batch = self._classify(incremental_slice(wanted, periods), catalogs, within_period, extra_columns)
-        replace_partitions(batch, self.staged_path, ["_source_period"])
+            self._note("staged_trips_built_from", now.withColumns({"build": F.lit(build), "full_build": F.lit(build)}))
+            return collect_periods(now)
+        gone, periods = self._changed(now, seen.select(now.columns))
+        clear_partitions(self.spark, self.staged_path, "_source_period", gone)
+        if periods:
+            # The period is a function of the file path, the landing partition
+            # column, so this filter prunes landing partitions.
+            wanted = source.where(period_from_path(F.col("_source_file")).isin(periods))
+            batch = self._classify(incremental_slice(wanted, periods), catalogs, within_period, extra_columns)
+            replace_partitions(batch, self.staged_path, ["_source_period"])
+        if gone or periods:
+            builds = seen.groupBy("_source_period").agg(F.first("build").alias("build"))
+            replaced = F.col("_source_period").isin(periods)
+            full = seen.select("full_build").first()
+            noted = now.join(builds, "_source_period", "left").withColumns(
+                {"build": F.when(replaced, F.lit(build)).otherwise(F.col("build")), "full_build": F.lit(full[0] if full else build)}
+            )
+            self._note("staged_trips_noted", noted)
+            self._note("staged_trips_built_from", self.table("audit", "staged_trips_noted"))
         return gone + periods
 
-    def _clear_withdrawn(self, source: DataFrame, target: DataFrame, path: str) -> list[str]:
-        """Empty the target's periods that the source no longer has, never the NULL period."""
-        held, given = (set(collect_periods(df.select("_source_period").distinct())) for df in (target, source))
-        gone = sorted(held - given - {None})
-        clear_partitions(self.spark, path, "_source_period", gone)
-        return gone
+    def _note(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a small table about a build; it has a few rows for each source file at most."""
+        overwrite_table(df.coalesce(1), self.path("audit", name))
+        return self.table("audit", name)
+
+    def _built_from(self, model: str) -> DataFrame | None:
+        path = self.path("audit", f"{model}_built_from")
+        return read_table(self.spark, path) if table_exists(self.spark, path) else None
+
+    @staticmethod
+    def _changed(now: DataFrame, seen: DataFrame) -> tuple[list[str], list[str]]:
+        """Periods that are gone, and those that are new or different."""
+        rows = changed_periods(now, seen).collect()  # a row for each month at most
+        return tuple(sorted(row["_source_period"] for row in rows if row["is_left"] == left) for left in (False, True))
 
     def _classify(self, source, catalogs, within_period, extra_columns) -> DataFrame:
-        conformed = silver.conform_trips(silver.standardize_trips(source), catalogs)
-        staged = silver.classify_rejections(conformed, within_period=within_period)
+        adopted = self.adopted()
+        conformed = silver.conform_trips(silver.standardize_trips(source, adopted), catalogs, adopted)
+        staged = silver.classify_rejections(conformed, within_period=within_period, adopted=adopted)
         return self._with_columns("staged_trips", staged, extra_columns)
 
     # Gold -----------------------------------------------------------------
@@ -266,20 +343,29 @@ class Warehouse:
     ) -> list[str | None]:
         """Build the fact from valid staged rows; returns the periods replaced.
 
-        ``extra_columns`` are computed from the fact's own columns.
+        Only periods that the staged table replaced since are rebuilt, unless the whole
+        of it was.  ``extra_columns`` are computed from the fact's own columns.
         """
-        valid = self.valid()
-        if full_refresh or not table_exists(self.spark, self.fact_path):
-            batch = self._with_columns("fct_trips", gold.fct_trips(valid), extra_columns)
+        valid, now, seen = self.valid(), self._built_from("staged_trips"), self._built_from("fct_trips")
+        known = table_exists(self.spark, self.fact_path) and now is not None and seen is not None
+        if full_refresh or not known or not now.join(seen.select("full_build").distinct(), "full_build", "left_anti").isEmpty():
+            batch = self._with_columns("fct_trips", gold.fct_trips(valid, self.adopted()), extra_columns)
             overwrite_table(batch, self.fact_path, ["_source_period"])
-            return collect_periods(self.fact().select("_source_period"))
-        gone = self._clear_withdrawn(valid, self.fact(), self.fact_path)
-        periods = [p for p in collect_periods(stale_periods(valid, self.fact())) if p is not None]
-        if not periods:
-            return gone
-        batch = self._with_columns("fct_trips", gold.fct_trips(incremental_slice(valid, periods)), extra_columns)
-        replace_partitions(batch, self.fact_path, ["_source_period"])
-        return gone + periods
+            replaced = collect_periods(self.fact().select("_source_period"))
+        else:
+            builds = ["_source_period", "build"]
+            gone, periods = self._changed(now.select(builds).distinct(), seen.select(builds).distinct())
+            fresh = incremental_slice(valid, periods)
+            left = set(collect_periods(fresh)) if periods else set()
+            emptied = [period for period in periods if period not in left]
+            clear_partitions(self.spark, self.fact_path, "_source_period", gone + emptied)
+            if left:
+                batch = self._with_columns("fct_trips", gold.fct_trips(fresh, self.adopted()), extra_columns)
+                replace_partitions(batch, self.fact_path, ["_source_period"])
+            replaced = gone + periods
+        if now is not None and replaced:
+            self._note("fct_trips_built_from", now)
+        return replaced
 
     def build_dimensions(self, catalogs: Catalogs) -> dict[str, str]:
         """Write the six dimensions and the cleaned zones, each rebuilt whole."""
@@ -300,6 +386,11 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         return read_table(self.spark, self.path(layer, name))
 
+    def keep(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """Store the current rows of a DataFrame, so that later builds don't change them."""
+        overwrite_table(df, self.path(layer, name))
+        return self.table(layer, name)
+
     def write_table(self, df: DataFrame, layer: str, name: str) -> None:
         """Publish a table rebuilt whole."""
         overwrite_table(df, self.path(layer, name))

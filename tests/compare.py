@@ -29,9 +29,18 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    con.execute("CREATE TABLE silver_zones (location_id INTEGER, borough VARCHAR, zone VARCHAR, service_zone VARCHAR)")
+    zones = con.execute("SELECT location_id, borough, zone, service_zone FROM zone_catalog").fetchall()
+    con.executemany("INSERT INTO silver_zones VALUES (?, ?, ?, ?)", [(i, *map(clean_label, labels)) for i, *labels in zones])
     return con
 
 
+def clean_label(label: str | None) -> str:
+    """What a zone label should read after cleaning."""
+    label = (label or "").strip(" ")
+    return label if label not in ("", "N/A") else "Unknown"
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
