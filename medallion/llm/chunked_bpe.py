@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medallion.llm.rows import map_texts, read_bytes
-from medallion.llm.word_encoder import WordEncoder, special_strings
+from medallion.llm.word_encoder import WordEncoder, encode_whole, special_strings
 
 #: A chunk has so many characters on average; must be a power of two.
 CHUNK = 1024
@@ -28,7 +28,7 @@ CHUNK = 1024
 LOOK_BACK = 16
 
 #: Characters of chunks that a task remembers; the memory starts afresh when it is full.
-REMEMBERED = 8 << 20
+REMEMBERED = 4 << 20
 
 #: Python takes these for white space, the tokenizer doesn't.
 ODD_SPACES = re.compile("[\x1c-\x1f]")
@@ -65,7 +65,7 @@ class ChunkEncoder:
     def __init__(self, definition: bytes):
         self.words = WordEncoder(definition)
         self.special = special_strings(definition)
-        self.known: dict[str, tuple[str, bytes, str, str] | None] = {}
+        self.known: dict[str, tuple[str, bytes, str] | None] = {}
         self.size = 0
 
     def learn(self, chunks: set[str]) -> None:
@@ -82,39 +82,29 @@ class ChunkEncoder:
                 continue
             first = "" if chunk[0].isspace() else words.pop(0)
             last = "" if chunk[-1].isspace() or not words else words.pop()
-            found = [self.words[word] for word in words]
-            self.known[chunk] = first, b"".join(ids for ids, _ in found), " ".join(text for _, text in found if text), last
-
-    def join(self, chunks: list[str]) -> tuple[bytes, str]:
-        """Ids and decoded text of the text that the chunks make up."""
-        ids, texts, open_word = [], [], ""
-
-        def close(word: str) -> None:
-            if word:
-                if word not in self.words:
-                    self.words.learn([word])
-                ids.append(self.words[word][0])
-                texts.append(self.words[word][1])
+            self.known[chunk] = first, b"".join(map(self.words.__getitem__, words)), last
 
+    def parts(self, chunks: list[str]) -> list[bytes | str]:
+        """Ids of the chunks of a text, and between them the words that lie over their joins."""
+        parts, open_word = [], ""
         for chunk in chunks:
             if (found := self.known[chunk]) is None:
                 open_word += chunk
                 continue
-            close(open_word + found[0])
-            ids.append(found[1])
-            texts.append(found[2])
-            open_word = found[3]
-        close(open_word)
-        return b"".join(ids), " ".join(filter(None, texts))
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
-        """Ids and decoded text of each whole text."""
+            parts += [open_word + found[0], found[1]]
+            open_word = found[2]
+        return [part for part in (*parts, open_word) if part]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each whole text."""
         plain = [not (self.special.search(text) or ODD_SPACES.search(text)) for text in texts]
         chunks = [cut(text) if ok else [] for text, ok in zip(texts, plain, strict=True)]
         self.learn({chunk for own in chunks for chunk in own})
+        parts = list(map(self.parts, chunks))
+        self.words.learn({part for own in parts for part in own if isinstance(part, str)})
         return [
-            self.join(own) if ok else self.words.both([text])[0]
-            for text, own, ok in zip(texts, chunks, plain, strict=True)
+            b"".join(self.words[part] if isinstance(part, str) else part for part in own) if ok else encode_whole(self.words.tokenizer, [text])[0]
+            for text, own, ok in zip(texts, parts, plain, strict=True)
         ]
 
 
@@ -122,8 +112,8 @@ def check_words(definition: bytes) -> None:
     """Refuse a tokenizer whose words can't be encoded one by one."""
     parts = json.loads(definition)
     splits = json.dumps(parts["pre_tokenizer"] or {})
-    if '"Removed"' not in splits or "\\\\s" not in splits or parts["decoder"] or parts["post_processor"]:
-        raise ValueError("the tokenizer must drop white space between words and join tokens by spaces")
+    if '"Removed"' not in splits or "\\\\s" not in splits or parts["decoder"] or parts["post_processor"] or not parts["added_tokens"]:
+        raise ValueError("the tokenizer must drop white space between words, join tokens by spaces and have a special token")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -143,8 +133,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = ChunkEncoder(definition)
 
         def work(texts: list[str]) -> dict:
-            ids, decoded = zip(*encoder.encode(texts), strict=True)
-            return {"ids": ids, "decoded": decoded}
+            ids = encoder.encode(texts)
+            return {"ids": ids, "decoded": map(encoder.words.decode, ids)}
 
         return work
 

@@ -15,13 +15,27 @@ class Steps:
     """
 
     def __init__(self, spark: SparkSession, label: str):
-        self.spark, self.folder, self.count = spark, new_run_dir(spark, label), 0
+        self.spark, self.folder, self.saved = spark, new_run_dir(spark, label), []
 
     def save(self, table: DataFrame) -> DataFrame:
-        self.count += 1
-        path = f"{self.folder}/{self.count}"
+        path = f"{self.folder}/{len(self.saved) + 1}"
         table.write.parquet(path)
-        return self.spark.read.schema(table.schema).parquet(path)
+        saved = self.spark.read.schema(table.schema).parquet(path)
+        self.saved.append((saved, path))
+        return saved
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Delete tables that ``save`` returned and that nothing reads any more."""
+        context = self.spark.sparkContext
+        for path in (path for saved, path in self.saved if any(saved is table for table in tables)):
+            path = context._jvm.org.apache.hadoop.fs.Path(path)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+    def replace(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Save a table that was made from ``old``, which goes."""
+        saved = self.save(new)
+        self.remove(old)
+        return saved
 
 
 def linked_groups(links: DataFrame, steps: Steps) -> DataFrame:
@@ -36,10 +50,8 @@ def linked_groups(links: DataFrame, steps: Steps) -> DataFrame:
         near = both.join(groups, both.b == groups.node).groupBy("a").agg(F.min("group").alias("near"))
         nearer = groups.join(near, groups.node == near.a).select("node", F.least("group", "near").alias("next"), "group")
         jump = nearer.select(F.col("node").alias("_node"), F.col("next").alias("_next"))
-        moved = steps.save(
-            nearer.join(jump, nearer.next == jump._node, "left")
-            .select("node", F.least("next", "_next").alias("group"), (F.least("next", "_next") < F.col("group")).alias("moved"))
-        )
-        groups = moved.select("node", "group")
-        if moved.where("moved").isEmpty():
-            return groups
+        moved = nearer.join(jump, nearer.next == jump._node, "left").select("node", F.least("next", "_next").alias("group"), F.col("group").alias("before"))
+        groups = steps.replace(groups, moved)
+        if groups.where("group < before").isEmpty():
+            steps.remove(both)
+            return groups.select("node", "group")

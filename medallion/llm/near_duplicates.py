@@ -13,17 +13,15 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from medallion.llm.graph import Steps, linked_groups
-from medallion.llm.rows import map_texts
+from medallion.llm.rows import bundled, map_texts, unbundled
 from medallion.llm.word_hashes import hash_spans, mix, separators, word_spans
 
 RUN = 5
-BANDS, PARTS = 30, 5  # texts with a similarity of 0.8 share a band with a chance of 99.999 %
+BANDS, PARTS = 30, 7  # texts with a similarity of 0.8 share a band with a chance of 99.9 %, those with 0.5 in 21 %
 WORDS = separators(" \t\n\r\v\f")
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,10 +89,10 @@ def bands(first: np.ndarray) -> np.ndarray:
     return found.view(np.int64)
 
 
-def bag(runs: np.ndarray, counts: np.ndarray) -> bytes:
+def bag(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A number for each occurrence of each run: equal bags give equal sets, in order."""
     nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.unique((mix(np.repeat(runs, counts) + nth.astype(np.uint64) * STEP) >> np.uint64(32)).astype(np.uint32)).tobytes()
+    return np.unique((mix(np.repeat(runs, counts) + nth.astype(np.uint64) * STEP) >> np.uint64(32)).astype(np.uint32)).view(np.int32)
 
 
 def _signed():
@@ -103,7 +101,7 @@ def _signed():
         contents = [hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None for own in words]
         bags = [word_runs(own) for own in words if len(own)]
         found = iter(bands(signatures(bags)) if bags else ())
-        return {"_content": contents, "_bands": [next(found) if len(own) else None for own in words]}
+        return {"content": contents, "bands": [next(found) if len(own) else None for own in words]}
 
     return work
 
@@ -112,83 +110,92 @@ def _bagged():
     return lambda texts: {"bag": [bag(*word_runs(word_hashes(text))) for text in texts]}
 
 
-@F.pandas_udf(DoubleType())
-def similarity(one: pd.Series, other: pd.Series) -> pd.Series:
-    """Weighted Jaccard similarity of two bags."""
+def similarity(one: str, other: str) -> Column:
+    """Weighted Jaccard similarity of two columns of bags."""
+    shared = F.size(F.array_intersect(one, other))
+    return shared / (F.size(one) + F.size(other) - shared)
 
-    def compare(a: bytes, b: bytes) -> float:
-        a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        return shared / (len(a) + len(b) - shared)
 
-    return pd.Series(list(map(compare, one, other)), dtype=float)
+def _links(bands: DataFrame, texts: DataFrame, threshold: float, steps: Steps) -> DataFrame:
+    """node and group of the texts that links join, among all similar texts that share a bucket.
 
+    Most texts share none.  What is saved on the way to the others is small, so that
+    Spark can often send it to the texts instead of moving them.
 
-def _links(rows: DataFrame, texts: DataFrame, threshold: float, steps: Steps) -> DataFrame:
-    """Links a, b between different texts that together connect all similar ones found.
-
-    In each bucket, the text that shares most buckets with others is compared with
-    all others, not every text with every other.  Texts that no link joins then,
-    through any bucket, stay for a next round with four times as many texts in the
-    middle, until each bucket holds one group or every text has been in the middle.
+    First each text is compared with one other only: of all texts that lead one of its
+    buckets, the one that shares most buckets with others.  That links most copies,
+    however large their groups are.  From then on only buckets count that hold several
+    groups.  In each, the leading text is compared with those of other groups, then the
+    first four, and so on, until each bucket holds one group or every text has been
+    compared with all others.
     """
-    members = steps.save(rows.select("node", F.explode("bands").alias("bucket")))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = steps.save(members.join(shared, "bucket"))
-    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    bags = steps.save(map_texts(texts.join(weights, "node", "left_semi"), {"bag": "binary"}, _bagged, keep=("node",)))
-    left = steps.save(members.join(weights, "node").select("bucket", "node", "weight", F.col("node").alias("group")))
-    links, groups, middles = None, left.select("node", "group").limit(0), 1
-    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
+    buckets = bands.select("node", F.explode("bands").alias("bucket"))
+    sizes = steps.save(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    shared = steps.save(buckets.join(sizes, "bucket"))
+    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    left = steps.replace(shared, shared.join(weights, "node").select("bucket", F.struct("weight", "node").alias("place")))
+    nodes = steps.save(left.select("place.node").distinct())
+    bags = steps.save(map_texts(texts.join(nodes, "node", "left_semi"), {"bag": "array<int>"}, _bagged, keep=("node",)))
     one, other = bags.toDF("a", "bag_a"), bags.toDF("b", "bag_b")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return steps.save(pairs.join(one, "a").join(other, "b").where(similarity("bag_a", "bag_b") >= threshold).select("a", "b"))
+
+    def of_several_groups(members: DataFrame) -> DataFrame:
+        grouped = members.join(groups, F.col("place.node") == F.col("node"), "left").select("bucket", "place", F.coalesce("group", "place.node").alias("group"))
+        mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        return grouped.join(mixed, "bucket", "left_semi")
+
+    leading = left.groupBy("bucket").agg(F.max("place").alias("first"))
+    stars = left.join(leading, "bucket").where("place < first").groupBy("place.node").agg(F.max("first").alias("first"))
+    links = compared(stars.select(F.col("node").alias("a"), F.col("first.node").alias("b")))
+    groups, middles = linked_groups(links, steps), 1
+    left = steps.replace(left, of_several_groups(left))
     while not left.isEmpty():
-        ranked = left.withColumn("rank", F.row_number().over(order))
-        middle = ranked.where(F.col("rank") <= middles).select("bucket", F.col("node").alias("b"), F.col("group").alias("its"), F.col("rank").alias("at"))
-        pairs = ranked.join(middle, "bucket").where("group <> its and rank > at").select(F.col("node").alias("a"), "b").distinct()
-        alike = pairs.join(one, "a").join(other, "b").where(similarity("bag_a", "bag_b") >= threshold)
-        found = steps.save(alike.select("a", "b"))
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("place")))
+        first = left.withColumn("rank", rank).where(F.col("rank") <= middles)
+        middle = steps.save(first.select("bucket", F.col("place").alias("at"), F.col("group").alias("its")))
+        pairs = left.join(middle, "bucket").where("group <> its and place < at").select(F.col("place.node").alias("a"), F.col("at.node").alias("b"))
+        found = compared(pairs.distinct())
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
+            links = links.union(found)
             groups = linked_groups(links, steps)
-        rest = (
-            ranked.where(F.col("rank") > middles).drop("rank", "group")
-            .join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        )
-        mixed = rest.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        left = steps.save(rest.join(mixed, "bucket", "left_semi").select(left.columns))
+        last = middle.groupBy("bucket").agg(F.min("at").alias("last"))
+        left = steps.replace(left, of_several_groups(left.join(last, "bucket").where("place < last").select("bucket", "place")))
+        steps.remove(middle)
         middles *= 4
+    steps.remove(bags)
     return groups
 
 
-def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Add _row (a number for the row) and _class (the _row of the class's first text) to every row.
+def _with_classes(docs: DataFrame, threshold: float) -> DataFrame:
+    """doc, text, row (a number for the row) and class (the row of the class's first text) of every document.
 
     Texts are in one class if links of at least ``threshold`` lead from one to the
     other.  Texts with the same words are always in one class.  A text without words,
     or a null one, is a class of its own.  Repeated rows count as copies.
     """
     steps = Steps(docs.sparkSession, "near-duplicates")
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    signed = steps.save(
-        map_texts(numbered, {"_content": "binary", "_bands": "array<bigint>"}, _signed, keep=(*docs.columns, "_row"))
-    )
-    contents = steps.save(signed.where("_content is not null").groupBy("_content").agg(F.min("_row").alias("node")))
-    first = signed.join(contents, [signed._row == contents.node]).select("node", "text", F.col("_bands").alias("bands"))
-    groups = _links(first, first.select("node", "text"), threshold, steps)
-    classes = contents.join(groups, "node", "left").select(
-        F.col("_content").alias("_same"), F.coalesce("group", "node").alias("_class")
-    )
-    joined = signed.join(classes, F.col("_content") == F.col("_same"), "left")
-    return joined.select(*docs.columns, "_row", F.coalesce("_class", "_row").alias("_class"))
+    numbered = bundled(docs, F.monotonically_increasing_id().alias("row"))
+    signed = steps.save(map_texts(numbered, {"content": "binary", "bands": "array<bigint>"}, _signed, keep=("doc", "text", "row")))
+    contents = steps.save(signed.where("content is not null").groupBy("content").agg(F.min("row").alias("node")))
+    first = signed.select("row", "bands").join(contents, F.col("row") == F.col("node")).select("node", "bands")
+    groups = _links(first, signed.select(F.col("row").alias("node"), "text"), threshold, steps)
+    classes = contents.join(groups, "node", "left").select("content", F.coalesce("group", "node").alias("class"))
+    others = steps.save(signed.select("row", "content").join(classes, "content").where("row <> class").select("row", "class"))
+    return signed.join(others, "row", "left").select("doc", "text", "row", F.coalesce("class", "row").alias("class"))
 
 
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id, class_id (the doc_id of the class's first text) and kept (whether it is that text)."""
-    rows = with_classes(docs.select("doc_id", "text"), threshold).select("doc_id", "_row", "_class")
-    firsts = rows.where("_row = _class").select(F.col("_class").alias("_first"), F.col("doc_id").alias("class_id"))
-    return rows.join(firsts, rows._class == firsts._first).select("doc_id", "class_id", (F.col("_row") == F.col("_class")).alias("kept"))
+    rows = _with_classes(docs.select("doc_id", "text"), threshold).select("doc.doc_id", "row", "class")
+    firsts = rows.where("row = class").select("class", F.col("doc_id").alias("class_id"))
+    return rows.join(firsts, "class").select("doc_id", "class_id", (F.col("row") == F.col("class")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` of which one of each class stays; columns are unchanged."""
-    return with_classes(docs, threshold).where("_row = _class").drop("_row", "_class")
+    """The rows of ``docs`` of which one of each class stays, with all their columns.
+
+    Null texts and texts without words all stay; of repeated rows one stays.
+    """
+    return unbundled(_with_classes(docs, threshold).where("row = class"), docs.columns)

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words a task remembers; the memory starts afresh when it is full.
-REMEMBERED = 1_000_000
+#: Characters of words that a task remembers, in about 30 times as many bytes; the memory starts afresh when it is full.
+REMEMBERED = 6 << 20
+
+#: Words encoded at once, as one text: alone, each would take the library several times as long.
+AT_ONCE = 4096
 
 
 def load_tokenizer(definition: bytes) -> Tokenizer:
-    """The tokenizer of a file's content, without its truncation and padding."""
+    """The tokenizer of a file's content, without its truncation and padding, for use by one task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; idle threads would keep others busy
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -34,20 +39,33 @@ def encode_whole(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
 
 
 class WordEncoder(dict):
-    """Word -> (its ids, its decoded text), for tokenizers that drop white space between words."""
+    """Word -> its ids, for tokenizers that drop white space between words.
+
+    Words must not hold a special string: one of them stands between the words that
+    are encoded together, so that their ids can be told apart.
+    """
 
     def __init__(self, definition: bytes):
         super().__init__()
         self.tokenizer = load_tokenizer(definition)
+        self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
+        mark = json.loads(definition)["added_tokens"][0]
+        self.mark, self.mark_id = mark["content"], mark["id"]
+        self.size = 0
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode and decode the words that aren't known yet."""
-        if len(self) > REMEMBERED:
+        """Encode the words that aren't known yet."""
+        if self.size > REMEMBERED:
             self.clear()
-        if new := [word for word in set(words) if word not in self]:
-            self.update(zip(new, self.both(new), strict=True))
+            self.size = 0
+        new = [word for word in set(words) if word not in self]
+        for start in range(0, len(new), AT_ONCE):
+            lot = new[start : start + AT_ONCE]
+            (ids,) = encode_whole(self.tokenizer, [self.mark.join(lot)])
+            ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark_id)).tolist()
+            self.update((word, ids[a:b]) for word, a, b in zip(lot, [0, *(end + 4 for end in ends)], [*ends, len(ids)], strict=True))
+        self.size += sum(map(len, new))
 
-    def both(self, texts: list[str]) -> list[tuple[bytes, str]]:
-        found = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        decoded = self.tokenizer.decode_batch(found, skip_special_tokens=False)
-        return [(np.array(ids, "<u4").tobytes(), text) for ids, text in zip(found, decoded, strict=True)]
+    def decode(self, ids: bytes) -> str:
+        """The text of ids under a tokenizer without a decoder: its tokens, joined by spaces."""
+        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

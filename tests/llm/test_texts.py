@@ -225,3 +225,17 @@ def test_empty_tables(spark):
     assert repeated_passages.remove_repeated_passages(docs).isEmpty()
     assert personal_data.find_personal_data(docs).isEmpty()
     assert packing.pack(packing.cut_into_pieces(docs, tokenizer("byte_bpe_50k.json"))).isEmpty()
+
+
+def test_stages_keep_the_documents_own_columns(spark, tmp_path):
+    own = ["kept", "n_words", "n_bytes", "n_removed", "node", "row", "_row", "class", "content", "_content", "bands", "doc", "extra", "spans"]
+    texts = [*PROSE, PROSE[3], None, "", f"{PROSE[2]} ask a.b@c.example.org"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 12)) for i in range(15)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = docs.select("doc_id", *(F.concat(F.lit(name), "doc_id").alias(name) for name in own), "text")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns, name
+        rows = left.collect()
+        assert len(rows) > 9 and all(row[column] == f"{column}{row['doc_id']}" for row in rows for column in own), name
