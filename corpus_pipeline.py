@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medallion.llm import near_duplicates, packing, personal_data, quality_rules, repeated_passages
+from medallion.llm.rows import bundled, unbundled
 from medallion.session import new_run_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the learnt quality rules accept."""
     raw, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    return quality_rules.judge(docs, quality_rules.fit(raw, labels)).where("kept").select(docs.columns)
+    judged = quality_rules.judge(bundled(docs), quality_rules.fit(raw, labels))
+    return unbundled(judged.where("kept"), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,11 +30,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that occur more than once; emptied documents go."""
-    cut = repeated_passages.remove_repeated_passages(docs)
+    cut = repeated_passages.remove_repeated_passages(bundled(docs))
     # A cut within a character leaves part of it, which goes too.
     text = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
     cut = cut.where("n_removed < n_bytes or n_bytes = 0").withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
-    return cut.select(docs.columns)
+    return unbundled(cut, docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
