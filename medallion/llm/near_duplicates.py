@@ -13,8 +13,10 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from medallion.llm.graph import Steps, linked_groups
 from medallion.llm.rows import bundled, map_texts, unbundled
@@ -22,6 +24,12 @@ from medallion.llm.word_hashes import hash_spans, mix, separators, word_spans
 
 RUN = 5
 BANDS, PARTS = 30, 7  # texts with a similarity of 0.8 share a band with a chance of 99.9 %, those with 0.5 in 21 %
+#: Texts of buckets with more texts than this are told apart by longer bands.
+CROWDED = 16
+#: They share one with a chance of 99.9 % at a similarity of 0.8, of 5 % at 0.6 and of 0.2 % at 0.5.
+LONG_BANDS, LONG_PARTS = 300, 17
+#: Signatures with long bands are made for so many texts at a time.
+AT_ONCE = 128
 WORDS = separators(" \t\n\r\v\f")
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,11 +88,11 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], size: int = BANDS * PA
     return first
 
 
-def bands(first: np.ndarray) -> np.ndarray:
+def bands(first: np.ndarray, length: int = PARTS) -> np.ndarray:
     """One hash for each band of each signature."""
-    parts = first.view(np.uint64).reshape(-1, BANDS, PARTS)
-    found = np.arange(1, BANDS + 1, dtype=np.uint64) * STEP
-    for i in range(PARTS):
+    parts = first.view(np.uint64).reshape(len(first), -1, length)
+    found = np.arange(1, parts.shape[1] + 1, dtype=np.uint64) * STEP
+    for i in range(length):
         found = mix(found + parts[:, :, i])
     return found.view(np.int64)
 
@@ -110,6 +118,14 @@ def _bagged():
     return lambda texts: {"bag": [bag(*word_runs(word_hashes(text))) for text in texts]}
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def long_bands(bags: pd.Series) -> pd.Series:
+    """Hashes of the long bands of bags, whose numbers each occur once."""
+    sets = [(own.view(np.uint32).astype(np.uint64), np.ones(len(own), np.int64)) for own in bags]
+    lots = (sets[start : start + AT_ONCE] for start in range(0, len(sets), AT_ONCE))
+    return pd.Series([own for lot in lots for own in bands(signatures(lot, LONG_BANDS * LONG_PARTS), LONG_PARTS)], dtype=object)
+
+
 def similarity(one: str, other: str) -> Column:
     """Weighted Jaccard similarity of two columns of bags."""
     shared = F.size(F.array_intersect(one, other))
@@ -125,9 +141,10 @@ def _links(bands: DataFrame, texts: DataFrame, threshold: float, steps: Steps) -
     First each text is compared with one other only: of all texts that lead one of its
     buckets, the one that shares most buckets with others.  That links most copies,
     however large their groups are.  From then on only buckets count that hold several
-    groups.  In each, the leading text is compared with those of other groups, then the
-    first four, and so on, until each bucket holds one group or every text has been
-    compared with all others.
+    groups.  Texts of crowded ones get new buckets from long bands, which they seldom
+    share with texts below the threshold.  In each bucket, the leading text is compared
+    with those of other groups, then the first 16, and so on, until each bucket holds one
+    group or every text has been compared with all others.
     """
     buckets = bands.select("node", F.explode("bands").alias("bucket"))
     sizes = steps.save(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
@@ -138,32 +155,41 @@ def _links(bands: DataFrame, texts: DataFrame, threshold: float, steps: Steps) -
     bags = steps.save(map_texts(texts.join(nodes, "node", "left_semi"), {"bag": "array<int>"}, _bagged, keep=("node",)))
     one, other = bags.toDF("a", "bag_a"), bags.toDF("b", "bag_b")
 
+    context = texts.sparkSession.sparkContext
+
     def compared(pairs: DataFrame) -> DataFrame:
+        # Pairs are small, but comparing them is work: they are spread over all cores.
+        pairs = pairs.repartition(4 * context.defaultParallelism, "a", "b").distinct()
         return steps.save(pairs.join(one, "a").join(other, "b").where(similarity("bag_a", "bag_b") >= threshold).select("a", "b"))
 
     def of_several_groups(members: DataFrame) -> DataFrame:
         grouped = members.join(groups, F.col("place.node") == F.col("node"), "left").select("bucket", "place", F.coalesce("group", "place.node").alias("group"))
-        mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        return grouped.join(mixed, "bucket", "left_semi")
+        mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low < high")
+        return grouped.join(mixed.select("bucket", "n"), "bucket")
 
     leading = left.groupBy("bucket").agg(F.max("place").alias("first"))
     stars = left.join(leading, "bucket").where("place < first").groupBy("place.node").agg(F.max("first").alias("first"))
     links = compared(stars.select(F.col("node").alias("a"), F.col("first.node").alias("b")))
     groups, middles = linked_groups(links, steps), 1
     left = steps.replace(left, of_several_groups(left))
+    crowded = left.where(F.col("n") > CROWDED).select("place").distinct().join(bags, F.col("place.node") == F.col("node"))
+    spread = crowded.select("place", "bag").repartition(4 * context.defaultParallelism, "place")
+    longer = steps.save(spread.select(F.explode(long_bands("bag")).alias("bucket"), "place"))
+    left = steps.replace(left, of_several_groups(left.where(F.col("n") <= CROWDED).select("bucket", "place").union(longer)))
+    steps.remove(longer)
     while not left.isEmpty():
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("place")))
         first = left.withColumn("rank", rank).where(F.col("rank") <= middles)
         middle = steps.save(first.select("bucket", F.col("place").alias("at"), F.col("group").alias("its")))
         pairs = left.join(middle, "bucket").where("group <> its and place < at").select(F.col("place.node").alias("a"), F.col("at.node").alias("b"))
-        found = compared(pairs.distinct())
+        found = compared(pairs)
         if not found.isEmpty():
             links = links.union(found)
             groups = linked_groups(links, steps)
         last = middle.groupBy("bucket").agg(F.min("at").alias("last"))
         left = steps.replace(left, of_several_groups(left.join(last, "bucket").where("place < last").select("bucket", "place")))
         steps.remove(middle)
-        middles *= 4
+        middles *= 16
     steps.remove(bags)
     return groups
 

@@ -239,3 +239,31 @@ def test_stages_keep_the_documents_own_columns(spark, tmp_path):
         assert left.columns == docs.columns, name
         rows = left.collect()
         assert len(rows) > 9 and all(row[column] == f"{column}{row['doc_id']}" for row in rows for column in own), name
+
+
+def test_classes_of_a_crowd_of_edited_copies_equal_those_of_all_pairs(spark):
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        for place in rng.sample(range(len(words)), rng.choice([1, 2, 3, 5, 7])):
+            words[place] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    bags = [set(near_duplicates.bag(*near_duplicates.word_runs(near_duplicates.word_hashes(text))).tolist()) for text in texts]
+    classes = list(range(len(texts)))
+    for a, one in enumerate(bags):
+        for b in range(a):
+            if len(one & bags[b]) >= 0.8 * len(one | bags[b]) and classes[a] != classes[b]:
+                classes = [classes[b] if of == classes[a] else of for of in classes]
+
+    def groups(pairs):
+        found = {}
+        for doc_id, own in pairs:
+            found.setdefault(own, set()).add(doc_id)
+        return sorted(map(sorted, found.values()))
+
+    result = near_duplicates.find_near_duplicates(docs).select("doc_id", "class_id").collect()
+    assert groups(map(tuple, result)) == groups(enumerate(classes))
