@@ -47,13 +47,17 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         "transform(sequence(0, size(_words) - 3), i -> xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)))"
     )
     found = found.withColumn("_runs", F.when(F.col("n_words") >= 4, runs))
-    # Only texts with a repeated run go on: sorted with their places, equal runs stand side by side.
-    found = found.withColumn("_sorted", F.expr(
-        "if(size(array_distinct(_runs)) < size(_runs), sort_array(transform(_runs, (run, i) -> struct(run, i as place))), null)"
-    ))
-    found = found.withColumn("_places", F.expr(
-        "sort_array(transform(filter(_sorted, (own, i) -> own.run <=> get(_sorted, i - 1).run or own.run <=> get(_sorted, i + 1).run), own -> own.place))"
-    ))
+    # Only texts with a repeated run go on: each run becomes one integer with part of its
+    # hash above and its place below; sorted, equal runs stand side by side.  What is found
+    # by the lower part of the hash must be found by the upper part too.
+    found = found.withColumn("_bits", F.ceil(F.log2(F.col("n_words") + 1)).cast("int"))
+    lower = "transform(_runs, (run, i) -> shiftleft(run, _bits) | i)"
+    upper = "transform(_places, place -> get(_runs, cast(place as int)) & -shiftleft(1L, _bits) | place)"
+    for runs in (f"if(size(array_distinct(_runs)) < size(_runs), {lower}, null)", upper):
+        found = found.withColumn("_sorted", F.expr(f"sort_array({runs})")).withColumn("_places", F.expr(
+            "sort_array(transform(filter(_sorted, (run, i) -> shiftright(run, _bits) <=> shiftright(get(_sorted, i - 1), _bits)"
+            " or shiftright(run, _bits) <=> shiftright(get(_sorted, i + 1), _bits)), run -> run & (shiftleft(1L, _bits) - 1)))"
+        ))
     covered = F.expr(
         "aggregate(transform(_places, (place, i) -> least(3L, coalesce(get(_places, i + 1) - place, 3L))), 0L, (sum, n) -> sum + n)"
     )

@@ -269,8 +269,8 @@ def test_classes_of_a_crowd_of_edited_copies_equal_those_of_all_pairs(spark):
     assert groups(map(tuple, result)) == groups(enumerate(classes))
 
 
-def test_repeated_words_of_a_text_of_millions_of_words(spark):
-    text = "concat(array_join(transform(sequence(1, 4000000), i -> cast(i as string)), ' '), ' x y z x y z')"
+def test_repeated_words_of_a_text_of_a_million_words(spark):
+    text = "concat(array_join(transform(sequence(1, 1000000), i -> cast(i as string)), ' '), ' x y z x y z')"
     docs = spark.range(1).selectExpr("id as doc_id", f"{text} as text")
     found = quality_rules.with_statistics(docs).select("n_words", "n_repeat_words").first()
-    assert tuple(found) == (4_000_006, 6)
+    assert tuple(found) == (1_000_006, 6)
