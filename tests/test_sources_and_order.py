@@ -58,7 +58,7 @@ def test_end_to_end_rerun_leaves_same_business_rows(spark, small_tables):
 
     from medallion.plans.pipeline import refresh
 
-    wh, inputs = scenario_jobs._warehouse(spark, small_tables, "rerun-e2e")
+    wh, inputs = scenario_jobs.new_warehouse(spark, small_tables, "rerun-e2e")
     files = scenario_jobs.delivered(small_tables)
 
     def business():
@@ -73,6 +73,6 @@ def test_end_to_end_rerun_leaves_same_business_rows(spark, small_tables):
 
 
 def test_backfill_refuses_bad_periods_before_reading(spark, small_tables):
-    wh, _ = scenario_jobs._warehouse(spark, small_tables, "refuse")
+    wh, _ = scenario_jobs.new_warehouse(spark, small_tables, "refuse")
     report = wh.backfill(["2025-13", "2026-8", "20x5-01"], {"2025-13": "/nonexistent"}, dt.datetime(2027, 1, 5))
     assert [status for _, status, _ in report] == ["refused", "refused", "refused"]

@@ -26,7 +26,7 @@ def test_stream_high_water_equals_batch(spark, small_tables):
 
 
 def test_streams_follow_a_reload_after_a_stop(spark, small_tables):
-    warehouse, inputs = scenario_jobs._warehouse(spark, small_tables, "test-reload")
+    warehouse, inputs = scenario_jobs.new_warehouse(spark, small_tables, "test-reload")
     catalogs = warehouse.catalogs()
     classifier = StreamingClassifier(spark, warehouse.path("stream", "classify"), catalogs)
 
