@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from medallion.operators import quality
-from medallion.operators.dedup import rank_copies, replicate_rows
+from medallion.operators.dedup import rank_copies, replicate_rows, split_repeated
 from medallion.operators.incremental import incremental_slice, stale_periods
 from medallion.operators.sinks import read_table, replace_partitions
 from medallion.session import new_run_dir
@@ -37,6 +37,27 @@ def test_rank_copies_matches_row_number(spark):
     assert got == want
 
 
+def test_split_repeated_sets_single_rows_apart(spark):
+    rows = [("a", 1), ("a", 2), ("b", 1), (None, 1), (None, 1), ("c", None)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    single, repeated = split_repeated(df, ["k"])
+    assert Counter(map(tuple, single.collect())) == Counter([("b", 1), ("c", None)])
+    assert Counter(map(tuple, repeated.collect())) == Counter([("a", 1), ("a", 2), (None, 1), (None, 1)])
+    none, everything = split_repeated(df, ["k"], max_hashes=1)
+    assert none is None and everything.count() == len(rows)
+
+
+def test_trips_without_copies_are_not_moved(spark, small_tables):
+    from medallion.operators.dedup import COPIES
+    from medallion.plans import model_jobs, silver
+
+    conformed = model_jobs.FullBuild(spark, small_tables).conformed
+    _, moved = split_repeated(conformed, silver.TELLING_COLUMNS)
+    copied = silver.rule_groups(conformed).groupBy("trip_id").agg(F.sum(COPIES).alias("n")).where("n > 1")
+    assert moved.join(copied, "trip_id", "left_semi").count() == copied.agg(F.sum("n")).first()[0]
+    assert moved.count() < conformed.count() / 10
+
+
 def test_replace_partitions_is_idempotent(spark):
     path = new_run_dir(spark, "sink-test")
     first = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "v int, p string")
