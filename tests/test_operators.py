@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from medallion.operators import quality
 from medallion.operators.dedup import rank_copies, replicate_rows, split_repeated
 from medallion.operators.incremental import incremental_slice, stale_periods
-from medallion.operators.sinks import read_table, replace_partitions
+from medallion.operators.sinks import overwrite_table, read_table, replace_partitions
 from medallion.session import new_run_dir
 
 
@@ -69,6 +69,13 @@ def test_replace_partitions_is_idempotent(spark):
     assert got == [(1, "a"), (3, "c"), (10, "b"), (11, "b"), (12, "d")]
 
 
+def test_rows_written_in_place_are_whole(spark):
+    path = new_run_dir(spark, "in-place")
+    overwrite_table(spark.range(40).selectExpr("id", "id % 40 AS p"), path, ["p"], gather=False)
+    replace_partitions(spark.range(2).selectExpr("id + 100 AS id", "id AS p"), path, ["p"], gather=False)
+    assert sorted(r["id"] for r in read_table(spark, path).collect()) == [*range(2, 40), 100, 101]
+
+
 def test_stale_periods_and_slice_never_select_null(spark):
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     source = spark.createDataFrame(
