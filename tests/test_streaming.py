@@ -42,3 +42,14 @@ def test_streams_follow_a_reload_after_a_stop(spark, small_tables):
     rejected = staged.where("rejection_reason is not null").groupBy("_source_period", "rejection_reason").count()
     assert rows(classifier.rejection_counts()) == rows(rejected)
     assert rows(marks) == rows(warehouse.bronze_trips().groupBy("_source_period").agg({"*": "count", "_loaded_at": "max"}))
+
+
+def test_stream_stores_trips_without_copies_once(spark, small_tables):
+    warehouse, inputs = scenario_jobs.new_warehouse(spark, small_tables, "test-once")
+    classifier = StreamingClassifier(spark, warehouse.path("stream", "classify"), warehouse.catalogs())
+    trips = inputs.landing.dropDuplicates(["tpep_pickup_datetime"]).orderBy("tpep_pickup_datetime").limit(40).collect()
+    for epoch, part in enumerate((trips[:20], trips[20:] + trips[:1])):
+        classifier.process(spark.createDataFrame(part, inputs.landing.schema), epoch)
+    stored = {name: spark.read.parquet(warehouse.path("stream", f"classify/{name}")).count() for name in ("patches", "replaced", "touched")}
+    assert stored == {"patches": 42, "replaced": 1, "touched": 1}
+    assert classifier.staged().count() == 41
