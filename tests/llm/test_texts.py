@@ -274,3 +274,13 @@ def test_repeated_words_of_a_text_of_a_million_words(spark):
     docs = spark.range(1).selectExpr("id as doc_id", f"{text} as text")
     found = quality_rules.with_statistics(docs).select("n_words", "n_repeat_words").first()
     assert tuple(found) == (1_000_006, 6)
+
+
+def test_next_task_uses_the_same_encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        definition = file.read()
+    encoder = chunked_bpe.chunk_encoder(definition)
+    ids = encoder.encode(PROSE)
+    assert chunked_bpe.chunk_encoder(bytes(bytearray(definition))) is encoder
+    encoder.forget()
+    assert encoder.encode(PROSE) == ids
