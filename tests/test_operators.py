@@ -148,3 +148,16 @@ def test_raise_on_failures_names_the_failed_checks(spark):
         quality.raise_on_failures(report)
     clean = quality.run_checks({"t": df.where("k is not null")}, [quality.Check("t", "not_null", "k", column="k")])
     assert quality.raise_on_failures(clean).count() == 1
+
+
+def test_tables_are_stored_in_the_smaller_compression(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from medallion.operators.sinks import overwrite_table, replace_partitions
+
+    rows = spark.range(10).selectExpr("id", "md5(string(id)) AS key", "1 AS part")
+    overwrite_table(rows, f"{tmp_path}/whole")
+    replace_partitions(rows, f"{tmp_path}/parts", ["part"])
+    files = [*tmp_path.glob("whole/*.parquet"), *tmp_path.glob("parts/*/*.parquet")]
+    assert len(files) >= 2
+    assert {pq.ParquetFile(file).metadata.row_group(0).column(1).compression for file in files} == {"ZSTD"}
