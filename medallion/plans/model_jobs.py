@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medallion.operators import quality
+from medallion.operators.dedup import with_place
 from medallion.operators.joins import bounded_broadcast
 from medallion.plans import bronze, gold, reports, silver
 from medallion.plans.inputs import TripInputs
@@ -39,13 +40,18 @@ class FullBuild:
     def conformed(self) -> DataFrame:
         return silver.conform_trips(self.standardized, self.catalogs)
 
+    @cached_property
+    def placed(self) -> DataFrame:
+        """Conformed trips that know where they are stored."""
+        return silver.conformed_from_landing(with_place(self.inputs.landing, silver.PLACE), self.catalogs)
+
     @cached_property
     def staged(self) -> DataFrame:
-        return silver.classify_rejections(self.conformed)
+        return silver.classify_rejections(self.placed)
 
     @cached_property
     def valid(self) -> DataFrame:
-        return silver.valid_from_conformed(self.conformed)
+        return silver.valid_from_conformed(self.placed)
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -117,7 +123,7 @@ def classify_rejections(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_within_period(spark: SparkSession, folder: str) -> DataFrame:
     """Classification with duplicates ranked only within one file period."""
-    return silver.classify_rejections(FullBuild(spark, folder).conformed, within_period=True)
+    return silver.classify_rejections(FullBuild(spark, folder).placed, within_period=True)
 
 
 def mark_duplicates(spark: SparkSession, folder: str) -> DataFrame:

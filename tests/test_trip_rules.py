@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from medallion.operators.dedup import with_place
 from medallion.plans import gold, silver
 from medallion.plans.inputs import read_catalogs
 from medallion.plans.trip_schema import LANDING_SCHEMA
@@ -132,3 +133,22 @@ def test_copy_in_later_file_hides_both_unless_within_period(spark, catalogs):
     assert across == [("2025-01", "duplicate"), ("2025-02", "pickup_outside_file_period")]
     within = sorted((r["_source_period"], r["rejection_reason"]) for r in silver.classify_rejections(conformed, within_period=True).collect())
     assert within == [("2025-01", None), ("2025-02", "pickup_outside_file_period")]
+
+
+def test_stored_trips_are_classified_where_they_are(spark, catalogs, tmp_path):
+    # Made-up trips: some are copies from other loads or files, some begin alike but differ in the tip.
+    rows = [
+        trip(tip_amount=float(i % 7), _loaded_at=LOADED + dt.timedelta(days=i % 3), _source_file=(JAN, JAN.replace("-01", "-02"))[i % 2],
+             passenger_count=None if i % 5 else 1.0)
+        for i in range(120)
+    ]
+    spark.createDataFrame(rows, LANDING_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    stored = with_place(spark.read.parquet(f"{tmp_path}/landing"), silver.PLACE)
+    conformed = silver.conformed_from_landing(stored, catalogs)
+    for within_period in (False, True):
+        staged = silver.classify_rejections(conformed, within_period).collect()
+        moved = silver.classify_rejections(conformed.drop(silver.PLACE), within_period).collect()
+        assert Counter(staged) == Counter(moved)
+        assert [row["trip_id"] for row in staged] == [row["trip_id"] for row in conformed.collect()]
+    valid = silver.valid_from_conformed(conformed).collect()
+    assert Counter(valid) == Counter(silver.valid_from_conformed(conformed.drop(silver.PLACE)).collect()) and valid
