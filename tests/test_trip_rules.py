@@ -152,3 +152,13 @@ def test_stored_trips_are_classified_where_they_are(spark, catalogs, tmp_path):
         assert [row["trip_id"] for row in staged] == [row["trip_id"] for row in conformed.collect()]
     valid = silver.valid_from_conformed(conformed).collect()
     assert Counter(valid) == Counter(silver.valid_from_conformed(conformed.drop(silver.PLACE)).collect()) and valid
+
+
+def test_cross_file_copies_move_few_columns(spark, catalogs, capsys):
+    later = JAN.replace("-01", "-02")
+    rows = [trip(), trip(), trip(_source_file=later), trip(tip_amount=5.0), trip(tip_amount=5.0)]
+    found = silver.cross_file_copies(silver.conformed_from_landing(spark.createDataFrame(rows, LANDING_SCHEMA), catalogs))
+    assert [tuple(row)[1:] for row in found.collect()] == [(2, 3, JAN, "2025-01", True)]
+    found.explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate(keys=" in line]
+    assert moved and not any("tolls_amount" in line for line in moved)
