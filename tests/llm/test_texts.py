@@ -284,3 +284,16 @@ def test_next_task_uses_the_same_encoder():
     assert chunked_bpe.chunk_encoder(bytes(bytearray(definition))) is encoder
     encoder.forget()
     assert encoder.encode(PROSE) == ids
+
+
+def test_packing_leaves_pieces_where_they_are(spark):
+    pieces = spark.range(0, 5000, numPartitions=3).selectExpr("id", "id * 7 % 900 + 1 AS length", "repeat('x', 50) AS ids")
+    packed = packing.pack(pieces)
+    assert sorted(row["id"] for row in packed.collect()) == list(range(5000))
+    # Each task's pieces keep the order in which they came.
+    assert all(part == sorted(part) for part in packed.select("id").rdd.map(lambda row: row[0]).glom().collect())
+    ends: dict[int, int] = {}
+    for row in sorted(packed.collect(), key=lambda row: (row["sequence_id"], row["offset"])):
+        assert row["offset"] == ends.get(row["sequence_id"], 0)
+        ends[row["sequence_id"]] = row["offset"] + row["length"]
+    assert max(ends.values()) <= 2048
