@@ -46,8 +46,10 @@ def catalog_change_effect(before: DataFrame, fact: DataFrame) -> DataFrame:
     ``before`` holds trip_id and vendor_key of the former fact.  recovered_revenue sums
     the reliable fares' totals of trips that were lacking.
     """
-    old = before.select("trip_id", F.col("vendor_key").alias("old_vendor"), F.lit(True).alias("held"))
-    joined = fact.join(old, "trip_id", "left")
+    # A trip key is a number in 32 hexadecimal digits, which takes half the space as bytes.
+    trip = F.unhex("trip_id").alias("trip")
+    old = before.select(trip, F.col("vendor_key").alias("old_vendor"), F.lit(True).alias("held"))
+    joined = fact.select(trip, "_source_period", "vendor_key", "is_fare_reliable", "total_amount").join(old, "trip", "left")
     recovered = F.col("held").isNull()
     revenue = F.sum(F.when(recovered & F.col("is_fare_reliable"), F.col("total_amount")))
     return joined.groupBy("_source_period").agg(

@@ -213,3 +213,14 @@ def test_zone_labels_are_cleaned(spark):
     rows = [(1, " Queens ", "N/A", None), (2, "", "n/a", " N/A")]
     found = silver_zones(spark.createDataFrame(rows, "location_id long, borough string, zone string, service_zone string"))
     assert [tuple(row) for row in found.collect()] == [(1, "Queens", "Unknown", "Unknown"), (2, "Unknown", "n/a", "Unknown")]
+
+
+def test_catalog_change_matches_trips_by_short_keys(spark, capsys):
+    keys = [f"{i:032x}" for i in range(4)]
+    before = spark.createDataFrame([(keys[0], 1), (keys[1], 99), (keys[2], 2)], "trip_id string, vendor_key int")
+    rows = [(keys[0], 1, True), (keys[1], 3, True), (keys[2], 2, True), (keys[3], 2, True), (keys[3][::-1], 2, False)]
+    fact = spark.createDataFrame([(*row, "2025-01", Decimal("2.50")) for row in rows], "trip_id string, vendor_key int, is_fare_reliable boolean, _source_period string, total_amount decimal(10,2)")
+    effect = catalog_change_effect(before, fact)
+    assert [tuple(row) for row in effect.collect()] == [("2025-01", 5, 1, 2, Decimal("2.50"))]
+    effect.explain()
+    assert "unhex(" in capsys.readouterr().out
